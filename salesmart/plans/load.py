@@ -341,6 +341,7 @@ def full_load(
         staged = _stage(wh, base, run_id, routed)
     finally:
         routed.unpersist()
+    outputs["stage"] = wh.resolve(staged.stage)
     _stop(fail_at, "after_stage")
     return _merge_stage(wh, staged, run_id, dim_date, True, tables, fail_at, outputs)
 
@@ -393,6 +394,7 @@ def update_merge(
         staged = _stage(wh, base, run_id, routed)
     finally:
         routed.unpersist()
+    outputs["stage"] = wh.resolve(staged.stage)
     _stop(fail_at, "after_stage")
     return _merge_stage(wh, staged, run_id, dim_date, track_date_key, {}, fail_at, outputs)
 

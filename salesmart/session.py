@@ -7,6 +7,8 @@ folder themselves.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -19,12 +21,18 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is set."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``); only a local-mode
+    session without one gets a fresh temporary folder of its own.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running jobs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running jobs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 

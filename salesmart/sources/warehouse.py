@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -28,6 +29,7 @@ from . import schemas, storage
 log = logging.getLogger(__name__)
 
 _MANIFEST_DIR = "_manifest"
+_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 class ConcurrentCommit(RuntimeError):
@@ -79,10 +81,14 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self.manifest().tables
 
+    def resolve(self, rel: str) -> str:
+        """Tables of a forked warehouse may point at absolute locations of their origin."""
+        return rel if rel.startswith("/") or _SCHEME.match(rel) else f"{self.root}/{rel}"
+
     def location(self, table: str, manifest: Manifest | None = None) -> str | None:
         m = manifest or self.manifest()
         rel = m.tables.get(table)
-        return f"{self.root}/{rel}" if rel else None
+        return self.resolve(rel) if rel else None
 
     def read(self, table: str, manifest: Manifest | None = None) -> DataFrame:
         """The published version of a table; an empty table when none is published."""
@@ -96,7 +102,7 @@ class Warehouse:
         m = manifest or self.manifest()
         if not m.stage:
             return self.spark.createDataFrame([], schemas.STAGE)
-        return self.spark.read.schema(schemas.STAGE).parquet(f"{self.root}/{m.stage}")
+        return self.spark.read.schema(schemas.STAGE).parquet(self.resolve(m.stage))
 
     # ------------------------------------------------------------- writing
     def new_location(self, table: str, run_id: str) -> tuple[str, str]:
@@ -125,3 +131,14 @@ class Warehouse:
             raise ConcurrentCommit(f"warehouse version {new.version} at {self.root} already exists")
         log.info("published warehouse version %d: %s", new.version, log_entry or {})
         return new
+
+    def fork(self, origin: "Warehouse", manifest: Manifest) -> Manifest:
+        """Start this (empty) warehouse from a published state of another one.
+
+        Table versions are immutable, so the fork references the origin's files
+        instead of copying them; its own runs then write their own versions.
+        """
+        if self.manifest().version:
+            raise ConcurrentCommit(f"{self.root} is not empty")
+        tables = {name: origin.location(name, manifest) for name in manifest.tables}
+        return self.commit(Manifest(), tables=tables, stage=None, log_entry={"event": "forked", "from": origin.root})
