@@ -50,7 +50,8 @@ def assign_keys(
         return df.withColumn(key_col, F.lit(None).cast("long")).limit(0)
     parallelism = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, min(parallelism, n), math.ceil(n / ROWS_PER_BUCKET))
-    splits = [-math.inf, *_boundaries(df, order_by, buckets), math.inf]
+    cuts = _boundaries(df, order_by, buckets) or [0.0]  # Bucketizer needs at least two buckets
+    splits = [-math.inf, *cuts, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(
         df.withColumn("_v", F.col(order_by).cast("double"))
     )

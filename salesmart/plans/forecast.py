@@ -2,10 +2,17 @@
 
 The fact is first reduced to one row per (category, day), so the model sees
 at most a few thousand rows per category whatever the fact's size. Each
-category is then fitted in its own task (``applyInPandas``) by least squares
-on a linear trend plus day-of-week effects, over every calendar day of its
-history (days without sales count as 0). The forecast covers every day of
-the calendar quarter that follows the last day with sales.
+category is then fitted in its own task (``applyInPandas``) over every
+calendar day of its history (days without sales count as 0):
+
+* level: mean daily revenue over the trailing 365 days;
+* weekday profile: each weekday's mean over the same days, relative to the level;
+* growth: trailing-year revenue over the year before (clipped to 0.5..2),
+  compounded from the middle of the trailing year to each forecast day.
+
+forecast(day) = level x profile(weekday) x growth ** years_since_mid_window.
+The forecast covers every day of the calendar quarter after the last day
+with sales. ``backtest`` measures it on a held-out quarter.
 """
 
 from __future__ import annotations
@@ -19,8 +26,10 @@ from pyspark.sql import functions as F
 
 FORECAST_SCHEMA = (
     "product_category string, forecast_date date, forecast_revenue double, "
-    "trend_per_day double, history_days int"
+    "level double, growth_per_year double, history_days int"
 )
+WINDOW_DAYS = 365
+GROWTH_BOUNDS = (0.5, 2.0)
 
 
 def daily_category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -46,30 +55,30 @@ def next_quarter(last_day: dt.date) -> tuple[dt.date, dt.date]:
     return start, dt.date(end_year, end_month, 1) - dt.timedelta(days=1)
 
 
-def _design(days: pd.DatetimeIndex, origin: pd.Timestamp) -> np.ndarray:
-    t = (days - origin).days.to_numpy(dtype=float)
-    weekday = days.dayofweek.to_numpy()
-    columns = [np.ones_like(t), t] + [(weekday == d).astype(float) for d in range(1, 7)]
-    return np.column_stack(columns)
-
-
 def fit_and_forecast(history: pd.DataFrame, start: dt.date, end: dt.date) -> pd.DataFrame:
-    """Trend plus weekday least squares on one category's daily series; forecast start..end."""
+    """Fit one category's daily series (level, weekday profile, growth) and forecast start..end."""
     category = history["product_category"].iloc[0]
-    series = history.set_index(pd.to_datetime(history["order_date"]))["revenue"].sort_index()
+    series = history.set_index(pd.to_datetime(history["order_date"]))["revenue"].astype(float).sort_index()
     full = pd.date_range(series.index.min(), series.index.max(), freq="D")
     series = series.reindex(full, fill_value=0.0)
-    origin = full[0]
-    x = _design(full, origin)
-    coef, *_ = np.linalg.lstsq(x, series.to_numpy(dtype=float), rcond=None)
+    recent = series.iloc[-WINDOW_DAYS:]
+    before = series.iloc[-2 * WINDOW_DAYS : -WINDOW_DAYS]
+    level = float(recent.mean())
+    profile = recent.groupby(recent.index.dayofweek).mean() / level if level > 0 else pd.Series(dtype=float)
+    growth = 1.0
+    if len(before) == WINDOW_DAYS and before.sum() > 0:
+        growth = float(np.clip(recent.sum() / before.sum(), *GROWTH_BOUNDS))
+    middle = recent.index[0] + (recent.index[-1] - recent.index[0]) / 2
     horizon = pd.date_range(pd.Timestamp(start), pd.Timestamp(end), freq="D")
-    predicted = np.clip(_design(horizon, origin) @ coef, 0.0, None)
+    years = ((horizon - middle).days.to_numpy(dtype=float)) / 365.0
+    weekday = profile.reindex(horizon.dayofweek).fillna(1.0).to_numpy()
     return pd.DataFrame(
         {
             "product_category": category,
             "forecast_date": horizon.date,
-            "forecast_revenue": predicted,
-            "trend_per_day": float(coef[1]),
+            "forecast_revenue": level * weekday * np.power(growth, years),
+            "level": level,
+            "growth_per_year": growth,
             "history_days": len(full),
         }
     )
@@ -91,8 +100,9 @@ def daily_sales_forecast(fact: DataFrame, dim_product: DataFrame, last_day: dt.d
 def backtest(fact: DataFrame, dim_product: DataFrame, holdout_end: dt.date) -> DataFrame:
     """Fit on the history before the quarter ending ``holdout_end``, compare with what happened.
 
-    Returns per category the model's mean absolute error and that of a flat
-    forecast at the history's mean daily revenue.
+    Returns per category the actual quarter total, the absolute error of the
+    forecast quarter total and of a flat forecast at the history's mean daily
+    revenue, and both forecasts' mean absolute daily errors.
     """
     q_start = dt.date(holdout_end.year, 3 * ((holdout_end.month - 1) // 3) + 1, 1)
     train_end = q_start - dt.timedelta(days=1)
@@ -110,6 +120,9 @@ def backtest(fact: DataFrame, dim_product: DataFrame, holdout_end: dt.date) -> D
         .withColumn("actual", F.coalesce(F.col("revenue"), F.lit(0.0)))
     )
     return joined.groupBy("product_category").agg(
+        F.sum("actual").alias("actual_total"),
+        F.abs(F.sum("forecast_revenue") - F.sum("actual")).alias("model_total_error"),
+        F.abs(F.sum("flat") - F.sum("actual")).alias("flat_total_error"),
         F.avg(F.abs(F.col("forecast_revenue") - F.col("actual"))).alias("model_mae"),
         F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat_mae"),
     )

@@ -31,8 +31,17 @@ def write_rejects(df: DataFrame, path: str, schema: T.StructType) -> None:
     )
 
 
+# On read, an unquoted empty field maps to this marker and so to NULL, while a
+# quoted "" stays the empty string; the marker itself never occurs in text data.
+_READ_NULL_MARKER = "\u0000"
+
+
 def read_rejects(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**REJECT_CSV_OPTIONS, multiLine="true").csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(**REJECT_CSV_OPTIONS, multiLine="true", nullValue=_READ_NULL_MARKER)
+        .csv(path)
+    )
 
 
 def write_table(df: DataFrame, path: str) -> None:
