@@ -62,3 +62,41 @@ def enforce_foreign_key(df: DataFrame, key: str, parent: DataFrame, parent_key:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def enforce_constraints(
+    df: DataFrame,
+    table: str,
+    unique: list[str] = (),
+    not_null: list[str] = (),
+    foreign_key: tuple[str, DataFrame, str] | None = None,
+) -> None:
+    """Check keys, required columns and one foreign key in a single aggregate pass.
+
+    A key repeats a value exactly when its non-null count exceeds its distinct
+    count. The parent of the foreign key must be small (it is broadcast), as the
+    calendar is; a NULL child key passes.
+    """
+    checked = df
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for key in unique:
+        aggs += [F.count(key).alias(f"_n_{key}"), F.count_distinct(key).alias(f"_d_{key}")]
+    for column in not_null:
+        aggs.append(F.count_if(F.col(column).isNull()).alias(f"_null_{column}"))
+    if foreign_key is not None:
+        column, parent, parent_key = foreign_key
+        parents = F.broadcast(parent.select(F.col(parent_key).alias("_fk")).distinct())
+        checked = df.join(parents, F.col(column) == F.col("_fk"), "left")
+        aggs.append(F.count_if(F.col(column).isNotNull() & F.col("_fk").isNull()).alias("_orphans"))
+    row = checked.agg(*aggs).first()
+    problems = []
+    for key in unique:
+        if row[f"_n_{key}"] != row[f"_d_{key}"]:
+            problems.append(f"{key} repeats {row[f'_n_{key}'] - row[f'_d_{key}']} values")
+    for column in not_null:
+        if row[f"_null_{column}"]:
+            problems.append(f"{column} has {row[f'_null_{column}']} NULLs")
+    if foreign_key is not None and row["_orphans"]:
+        problems.append(f"{foreign_key[0]} has {row['_orphans']} values without a parent row")
+    if problems:
+        raise ConstraintViolation(f"{table}: " + "; ".join(problems))

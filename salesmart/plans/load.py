@@ -227,7 +227,7 @@ def _merge_stage(
     out = wh.run_folder(run_id)
     stage = wh.read_stage(staged)
     target = wh.read("fact_sales", staged)
-    checks.enforce_unique(stage, [KEY], "stage")
+    checks.enforce_constraints(stage, "stage", unique=[KEY], not_null=[KEY])
 
     if track_date_key:
         checked = with_calendar_check(stage, dim_date)
@@ -252,7 +252,7 @@ def _merge_stage(
     if counts["total"] or "fact_sales" not in staged.tables:
         start = keys.max_key(target, "fact_sales_key")
         inserts = keys.assign_keys(
-            changes.where(F.col("action") == merge.INSERT), KEY, "fact_sales_key", start=start
+            changes.where(F.col("action") == merge.INSERT), KEY, "fact_sales_key", start=start, rows=counts["inserted"]
         )
         updates = changes.where(F.col("action") == merge.UPDATE).withColumn(
             "fact_sales_key", F.col("_t_fact_sales_key")
@@ -279,11 +279,14 @@ def _merge_stage(
 
 
 def _verify_fact(rows: DataFrame, dim_date: DataFrame, track_date_key: bool) -> None:
-    """Refuse repeated or NULL identifiers and (when keys are written) unknown date keys."""
-    checks.enforce_not_null(rows, ["fact_sales_key", KEY], "fact_sales")
-    checks.enforce_unique(rows, ["fact_sales_key", KEY], "fact_sales")
-    if track_date_key:
-        checks.enforce_foreign_key(rows, "date_key", dim_date, "date_key", "fact_sales")
+    """Refuse repeated or NULL identifiers and (when keys are written) unknown date keys, in one pass."""
+    checks.enforce_constraints(
+        rows,
+        "fact_sales",
+        unique=["fact_sales_key", KEY],
+        not_null=["fact_sales_key", KEY],
+        foreign_key=("date_key", dim_date, "date_key") if track_date_key else None,
+    )
 
 
 # --------------------------------------------------------------- jobs
@@ -309,7 +312,7 @@ def full_load(
     cal_rel, cal_path = wh.new_location("dim_date", run_id)
     writers.write_table(calendar.build_dim_date(spark, calendar_start, calendar_end), cal_path)
     dim_date = spark.read.schema(schemas.DIM_DATE).parquet(cal_path)
-    checks.enforce_unique(dim_date, ["date_key"], "dim_date")
+    checks.enforce_constraints(dim_date, "dim_date", unique=["date_key"], not_null=schemas.DIM_DATE.fieldNames())
     tables["dim_date"] = cal_rel
 
     existing_customers = (
@@ -359,8 +362,9 @@ def _load_dim(wh, base, run_id, table, loaded, tables, outputs, key_col, unique_
     writers.write_table(loaded.dimension, path)
     written = spark.read.schema(schemas.WAREHOUSE_SCHEMAS[table]).parquet(path)
     id_col = "product_id" if table == "dim_product" else "customer_id"
-    checks.enforce_not_null(written, [key_col, id_col, "created_at"], table)
-    checks.enforce_unique(written, [key_col, id_col] if unique_ids else [key_col], table)
+    checks.enforce_constraints(
+        written, table, unique=[key_col, id_col] if unique_ids else [key_col], not_null=[key_col, id_col, "created_at"]
+    )
     tables[table] = rel
     return written
 
