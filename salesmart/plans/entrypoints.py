@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 from ..sources import readers, schemas, writers
 from ..sources.warehouse import Warehouse
-from . import analytics, approx, extract, forecast, identity, load, profiling, quality, reports
+from . import analytics, approx, calendar, extract, forecast, identity, load, profiling, quality, reports
 
 log = logging.getLogger(__name__)
 
@@ -466,3 +466,9 @@ def customer_identity_clusters(spark: SparkSession, sources_dir: str) -> DataFra
 def daily_sales_forecast(spark: SparkSession, sources_dir: str) -> DataFrame:
     t = _tables(spark, sources_dir)
     return forecast.daily_sales_forecast(t["fact_sales"], t["dim_product"])
+
+
+def calendar_coverage(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """First date, last date and day count of the calendar the full load published."""
+    state = loaded_state(spark, sources_dir)
+    return calendar.calendar_coverage(state.warehouse(spark).read("dim_date", state.full.manifest))
