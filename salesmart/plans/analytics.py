@@ -35,14 +35,21 @@ def monthly_sales_by_category(fact: DataFrame, dim_date: DataFrame, dim_product:
 
 
 def sales_by_country_year(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    joined = (
-        fact.where(F.col("order_date").isNotNull())
-        .select("customer_key", "order_date", "sales_amount")
-        .join(dim_customer.select("customer_key", "country"), "customer_key")
+    """Revenue and distinct customers per country and year.
+
+    The fact is summed per (customer key, year) first; those rows are unique
+    per customer and year, so the distinct customer count becomes a plain count
+    after the dimension join.
+    """
+    per_customer = (
+        fact.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        .groupBy("customer_key", F.year("order_date").alias("order_year"))
+        .agg(F.sum("sales_amount").alias("_revenue"))
     )
-    return joined.groupBy("country", F.year("order_date").alias("order_year")).agg(
-        F.sum("sales_amount").alias("revenue"),
-        F.count_distinct("customer_key").alias("customers"),
+    joined = per_customer.join(dim_customer.select("customer_key", "country"), "customer_key")
+    return joined.groupBy("country", "order_year").agg(
+        F.sum("_revenue").cast("decimal(29,4)").alias("revenue"),
+        F.count(F.lit(1)).alias("customers"),
     )
 
 
@@ -110,14 +117,15 @@ def customer_order_summary(fact: DataFrame) -> DataFrame:
 
 
 def customers_without_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    return dim_customer.select("customer_key", "customer_id", "full_name").join(
-        fact.select("customer_key").where(F.col("customer_key").isNotNull()), "customer_key", "left_anti"
-    )
+    """Dimension rows no fact row references; fact keys are reduced to distinct values first."""
+    sold = fact.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
+    return dim_customer.select("customer_key", "customer_id", "full_name").join(sold, "customer_key", "left_anti")
 
 
 def products_without_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    sold = fact.select("product_key").where(F.col("product_key").isNotNull()).distinct()
     return dim_product.select("product_key", "product_id", "english_product_name", "product_category").join(
-        fact.select("product_key").where(F.col("product_key").isNotNull()), "product_key", "left_anti"
+        sold, "product_key", "left_anti"
     )
 
 

@@ -35,16 +35,23 @@ def duplicate_line_surplus(fact: DataFrame) -> DataFrame:
 
 
 def missing_dimension_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Fact rows without a customer and without a product row, in one pass; NULLs on an empty fact."""
-    customers = dim_customer.select(F.col("customer_key").alias("_ck")).distinct()
-    products = dim_product.select(F.col("product_key").alias("_pk")).distinct()
-    joined = fact.join(customers, fact["customer_key"] == customers["_ck"], "left").join(
-        products, fact["product_key"] == products["_pk"], "left"
-    )
-    return joined.agg(
-        F.sum(F.when(F.col("_ck").isNull(), 1).otherwise(0)).cast("long").alias("missing_customer"),
-        F.sum(F.when(F.col("_pk").isNull(), 1).otherwise(0)).cast("long").alias("missing_product"),
-    )
+    """Fact rows without a customer and without a product row; NULLs on an empty fact.
+
+    The fact is first counted per key (one small aggregate per dimension), so
+    only one row per distinct key meets the dimension, never the fact's rows.
+    """
+
+    def missing(key: str, dim: DataFrame, name: str) -> DataFrame:
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        known = dim.select(F.col(key).alias("_known")).distinct()
+        joined = per_key.join(known, per_key[key] == known["_known"], "left")
+        return joined.agg(F.sum(F.when(F.col("_known").isNull(), F.col("_rows")).otherwise(0)).cast("long").alias(name))
+
+    customers = missing("customer_key", dim_customer, "missing_customer")
+    products = missing("product_key", dim_product, "missing_product")
+    # Stack the two one-row results and fold them into one row (max ignores the padding NULLs).
+    stacked = customers.unionByName(products, allowMissingColumns=True)
+    return stacked.agg(F.max("missing_customer").alias("missing_customer"), F.max("missing_product").alias("missing_product"))
 
 
 def order_date_bounds(fact: DataFrame) -> DataFrame:
@@ -93,11 +100,14 @@ def orphan_date_key_count(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def top_customers(fact: DataFrame, dim_customer: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` customer names with the highest sales; namesakes are added together."""
-    joined = fact.select("customer_key", "sales_amount").join(
-        dim_customer.select("customer_key", "full_name"), "customer_key"
-    )
-    totals = joined.groupBy("full_name").agg(F.sum("sales_amount").alias("total_sales"))
+    """The ``n`` customer names with the highest sales; namesakes are added together.
+
+    Sales are summed per customer key before the dimension join, so the join
+    sees one row per customer rather than one per fact line.
+    """
+    per_key = fact.groupBy("customer_key").agg(F.sum("sales_amount").alias("_sales"))
+    joined = per_key.join(dim_customer.select("customer_key", "full_name"), "customer_key")
+    totals = joined.groupBy("full_name").agg(F.sum("_sales").cast("decimal(29,4)").alias("total_sales"))
     return totals.orderBy(
         F.col("total_sales").desc_nulls_last(), F.col("full_name").asc_nulls_first()
     ).limit(n)

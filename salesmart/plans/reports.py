@@ -78,9 +78,10 @@ def category_list(dim_product: DataFrame) -> DataFrame:
 def customers_for_range(fact: DataFrame, dim_customer: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Customers with at least one sale in the range; namesakes stay separate."""
     in_range = filter_date_range(fact.select("customer_key", "order_date"), start, end)
+    buyers = in_range.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
     return (
         dim_customer.select("customer_key", "full_name")
-        .join(in_range.select("customer_key"), "customer_key", "left_semi")
+        .join(buyers, "customer_key", "left_semi")
         .orderBy(F.col("full_name").asc_nulls_first(), "customer_key")
     )
 
