@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import sketches
+
 # Default budget for one broadcast side, in bytes.
 BROADCAST_BUDGET = 64 * 1024 * 1024
 
@@ -56,3 +58,36 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
 
 def null_safe_key(left: DataFrame, right: DataFrame, name: str) -> Column:
     return left[name].eqNullSafe(right[name])
+
+
+# Values holding at least this share of one side's rows are joined apart from the rest.
+HOT_SHARE = 0.01
+
+
+def skew_split_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    hot_share: float = HOT_SHARE,
+) -> DataFrame:
+    """Join ``left`` to ``right`` (unique on ``right_key``) with hot keys split off.
+
+    Keys holding at least ``hot_share`` of ``left``'s rows are found with a
+    bounded Misra-Gries summary (at most 2 / hot_share candidates). Rows with
+    those keys join a broadcast of the matching ``right`` rows, whose size is
+    bounded by the candidate count since ``right`` is unique on the key; all
+    other rows take the ordinary shuffle join. Nothing is dropped or sampled.
+    """
+    hot = [r.value for r in sketches.heavy_hitters(left.select(left_key), left_key, hot_share, hot_share / 2).collect()]
+    if not hot:
+        return left.join(right, left[left_key] == right[right_key], how)
+    is_hot = F.col(left_key).isin(hot)
+    right_hot = F.broadcast(right.where(F.col(right_key).isin(hot)))
+    right_cold = right.where(~F.col(right_key).isin(hot))
+    hot_part = left.where(is_hot).join(right_hot, F.col(left_key) == right_hot[right_key], how)
+    cold_part = left.where(~is_hot | F.col(left_key).isNull()).join(
+        right_cold, F.col(left_key) == right_cold[right_key], how
+    )
+    return hot_part.unionByName(cold_part)

@@ -3,8 +3,9 @@
 A dimension may hold one business id under several keys (inherited dirt); the
 lookup reduces it to the smallest key per id first, so it never multiplies
 input rows. The reduced map has two long columns per id; it is broadcast when
-its measured size fits the budget and shuffled otherwise, where AQE splits the
-partition of a hot id (one customer may place a large share of all orders).
+its measured size fits the budget. Otherwise the join shuffles, and ids that
+hold a large share of the input (one customer may place a large share of all
+orders) are split off and joined against a small, bounded broadcast instead.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ def lookup(
     keys = key_map(dim, dim_id_col, key_col).select(
         F.col(dim_id_col).alias("_lookup_id"), F.col(key_col).alias(out_col)
     )
-    keys = joins.maybe_broadcast(keys, budget)
-    return df.join(keys, df[id_col] == keys["_lookup_id"], "left").drop("_lookup_id")
+    if joins.fits_broadcast(keys, budget):
+        return df.join(F.broadcast(keys), df[id_col] == keys["_lookup_id"], "left").drop("_lookup_id")
+    # Too large to broadcast: shuffle, with hot ids (e.g. one wholesale customer) split off.
+    return joins.skew_split_join(df, keys, id_col, "_lookup_id", "left").drop("_lookup_id")
 
 
 class LookupMiss(RuntimeError):

@@ -89,9 +89,10 @@ def route_lines(extracted: DataFrame, dim_customer: DataFrame, dim_product: Data
     """Annotate each extract line with its route, keys and conform error.
 
     The customer lookup comes first: a line that misses both keys is only a
-    customer reject. A NULL product id is a product miss.
+    customer reject. A NULL product id is a product miss. ``extracted`` may
+    already carry the conform flags (see ``extract.with_conform_errors``).
     """
-    flagged = extract.with_conform_errors(extracted)
+    flagged = extracted if "error_column" in extracted.columns else extract.with_conform_errors(extracted)
     looked = lookup.lookup(flagged, dim_customer, "customer_id", "customer_key")
     looked = lookup.lookup(looked, dim_product, "product_id", "product_key")
     route = (
@@ -335,15 +336,18 @@ def full_load(
         readers.order_headers(spark, sources_dir),
         readers.source_customers(spark, sources_dir),
     )
-    routed = route_lines(extracted, dim_customer, dim_product)
-    if on_error == "fail":
-        refuse_bad_lines(routed, dim_date)
-    routed = routed.persist(StorageLevel.MEMORY_AND_DISK)
+    # The flagged extract feeds both lookups (and their hot-key passes); the
+    # routed lines feed every side output and the stage: each is computed once.
+    flagged = extract.with_conform_errors(extracted).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = route_lines(flagged, dim_customer, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if on_error == "fail":
+            refuse_bad_lines(routed, dim_date)
         outputs.update(_write_route_outputs(routed, out))
         staged = _stage(wh, base, run_id, routed)
     finally:
         routed.unpersist()
+        flagged.unpersist()
     outputs["stage"] = wh.resolve(staged.stage)
     _stop(fail_at, "after_stage")
     return _merge_stage(wh, staged, run_id, dim_date, True, tables, fail_at, outputs)
@@ -390,14 +394,15 @@ def update_merge(
     dim_customer = wh.read("dim_customer", base)
     dim_product = wh.read("dim_product", base)
     source = updates if updates is not None else readers.order_line_updates(spark, sources_dir)
-    extracted = extract.update_extract(source)
-    checks.enforce_unique(extracted, ["sales_order_detail_id"], "order_line_updates")
-    routed = route_lines(extracted, dim_customer, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = extract.with_conform_errors(extract.update_extract(source)).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = route_lines(flagged, dim_customer, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        checks.enforce_unique(flagged, ["sales_order_detail_id"], "order_line_updates")
         outputs = _write_route_outputs(routed, out)
         staged = _stage(wh, base, run_id, routed)
     finally:
         routed.unpersist()
+        flagged.unpersist()
     outputs["stage"] = wh.resolve(staged.stage)
     _stop(fail_at, "after_stage")
     return _merge_stage(wh, staged, run_id, dim_date, track_date_key, {}, fail_at, outputs)

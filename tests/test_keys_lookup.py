@@ -43,3 +43,13 @@ def test_lookup_without_broadcast_gives_the_same_rows(spark):
     small = sorted(lookup.lookup(lines, dim, "cid", "ckey").collect())
     shuffled = sorted(lookup.lookup(lines, dim, "cid", "ckey", budget=0).collect())
     assert small == shuffled and len(small) == 500
+
+
+def test_shuffle_lookup_splits_a_hot_id_and_keeps_every_row(spark):
+    dim = spark.createDataFrame([(i, 1000 + i) for i in range(300)] + [(7, 5)], "cid long, ckey long")
+    rows = [(n, 7) for n in range(4000)] + [(10000 + n, n % 400) for n in range(3000)] + [(99999, None)]
+    lines = spark.createDataFrame(rows, "line long, cid long").repartition(6)
+    split = {r.line: r.ckey for r in lookup.lookup(lines, dim, "cid", "ckey", budget=0).collect()}
+    small = {r.line: r.ckey for r in lookup.lookup(lines, dim, "cid", "ckey").collect()}
+    assert split == small and len(split) == len(rows)
+    assert split[0] == 5 and split[99999] is None and split[10000 + 350] is None
