@@ -240,14 +240,24 @@ def _merge_stage(
         mergeable = stage
         tracked = TRACKED_WITHOUT_DATE_KEY
 
-    stage_count = stage.count()
-    changes = merge.classify_changes(
-        mergeable, target, KEY, tracked, carry=["fact_sales_key", "date_key"], source_rows=stage_count
-    )
     outputs["changes"] = f"{out}/changes"
-    writers.write_table(changes, outputs["changes"])
-    changes = spark.read.parquet(outputs["changes"])
-    counts = merge.change_counts(changes)
+    if "fact_sales" not in staged.tables:
+        # First load into an empty fact: every staged line is an insert, so the
+        # classify join and a second full copy of the lines are skipped.
+        changes = mergeable.withColumn("action", F.lit(merge.INSERT)).withColumn(
+            "_t_fact_sales_key", F.lit(None).cast("long")
+        ).withColumn("_t_date_key", F.lit(None).cast("int"))
+        writers.write_table(changes.select(KEY, "action"), outputs["changes"])
+        inserted = spark.read.parquet(outputs["changes"]).count()
+        counts = {"inserted": inserted, "updated": 0, "total": inserted}
+    else:
+        stage_count = stage.count()
+        changes = merge.classify_changes(
+            mergeable, target, KEY, tracked, carry=["fact_sales_key", "date_key"], source_rows=stage_count
+        )
+        writers.write_table(changes, outputs["changes"])
+        changes = spark.read.parquet(outputs["changes"])
+        counts = merge.change_counts(changes)
 
     tables = dict(extra_tables)
     if counts["total"] or "fact_sales" not in staged.tables:
@@ -310,11 +320,7 @@ def full_load(
     tables: dict[str, str] = {}
     outputs: dict[str, str] = {}
 
-    cal_rel, cal_path = wh.new_location("dim_date", run_id)
-    writers.write_table(calendar.build_dim_date(spark, calendar_start, calendar_end), cal_path)
-    dim_date = spark.read.schema(schemas.DIM_DATE).parquet(cal_path)
-    checks.enforce_constraints(dim_date, "dim_date", unique=["date_key"], not_null=schemas.DIM_DATE.fieldNames())
-    tables["dim_date"] = cal_rel
+    dim_date = _load_calendar(wh, base, run_id, calendar_start, calendar_end, tables)
 
     existing_customers = (
         wh.read("dim_customer", base) if "dim_customer" in base.tables else readers.customer_dim(spark, sources_dir)
@@ -353,6 +359,23 @@ def full_load(
     return _merge_stage(wh, staged, run_id, dim_date, True, tables, fail_at, outputs)
 
 
+def _load_calendar(wh, base, run_id, start, end, tables) -> DataFrame:
+    """Reuse the published calendar when it already spans exactly start..end; else build it."""
+    spark = wh.spark
+    start, end = dates.to_date_value(start), dates.to_date_value(end)
+    if "dim_date" in base.tables:
+        published = wh.read("dim_date", base)
+        row = calendar.calendar_coverage(published).first()
+        if (row["min_date"], row["max_date"], row["total_rows"]) == (start, end, (end - start).days + 1):
+            return published
+    rel, path = wh.new_location("dim_date", run_id)
+    writers.write_table(calendar.build_dim_date(spark, start, end), path)
+    dim_date = spark.read.schema(schemas.DIM_DATE).parquet(path)
+    checks.enforce_constraints(dim_date, "dim_date", unique=["date_key"], not_null=schemas.DIM_DATE.fieldNames())
+    tables["dim_date"] = rel
+    return dim_date
+
+
 def _load_dim(wh, base, run_id, table, loaded, tables, outputs, key_col, unique_ids=False) -> DataFrame:
     spark = wh.spark
     out = wh.run_folder(run_id)
