@@ -83,10 +83,11 @@ def length_violations(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, column, limit in LENGTH_LIMITS:
         df = tables[table]
-        # Rows equal in the first column are copies, so (id, value) pairs are the distinct rows.
-        rows = df.select(df.columns[0], column).distinct()
+        # Filter first, so only violating rows are shuffled; rows equal in the first
+        # column are copies, so distinct (id, value) pairs count each source row once.
+        rows = df.where(F.length(column) > limit).select(df.columns[0], column).distinct()
         parts.append(
-            rows.where(F.length(column) > limit).agg(
+            rows.agg(
                 F.count(F.lit(1)).alias("violations"), F.max(F.length(column)).alias("max_length")
             ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "violations", "max_length")
         )

@@ -66,3 +66,36 @@ def test_stage_retry_stages_each_line_once(spark, data_root, tmp_path):
     stage = wh.read_stage()
     assert stage.count() == stage.select(load.KEY).distinct().count() > 0
     assert wh.location("fact_sales") is None
+
+
+def test_strict_policy_on_clean_inputs_equals_the_redirecting_load(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from salesmart.functions import text
+    from salesmart.sources import readers, schemas
+
+    src, clean = f"{data_root}/sf0.001", str(tmp_path / "clean")
+    products = readers.source_products(spark, src).where(~text.any_too_long(schemas.PRODUCT_TEXT_LIMITS))
+    customers = readers.source_customers(spark, src)
+    dim = readers.customer_dim(spark, src)
+    loadable = customers.where(~text.any_too_long(schemas.CUSTOMER_TEXT_LIMITS)).select("customer_id").unionByName(
+        dim.select("customer_id")
+    )
+    headers = readers.order_headers(spark, src).where(
+        (F.col("sales_order_number").isNull() | (F.length("sales_order_number") <= 25))
+        & (F.col("order_ts").isNull() | F.col("order_ts").between("2010-01-01", "2030-12-31 23:59:59"))
+    ).join(loadable.distinct(), "customer_id", "left_semi")
+    lines = readers.order_lines(spark, src).where(
+        F.col("order_qty").isNull() | F.col("order_qty").between(-32768, 32767)
+    ).join(products.select("product_id"), "product_id", "left_semi")
+    for name, df in {
+        "order_lines": lines, "order_headers": headers, "source_customers": customers,
+        "source_products": products, "customer_dim": dim, "order_line_updates": readers.order_line_updates(spark, src),
+    }.items():
+        df.write.parquet(f"{clean}/{name}.parquet")
+    strict = Warehouse(spark, str(tmp_path / "strict"))
+    redirect = Warehouse(spark, str(tmp_path / "redirect"))
+    load.full_load(spark, clean, strict.root, on_error="fail")
+    load.full_load(spark, clean, redirect.root)
+    assert strict.read("fact_sales").count() > 0
+    assert rows(strict.read("fact_sales")) == rows(redirect.read("fact_sales"))
