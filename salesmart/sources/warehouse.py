@@ -142,3 +142,39 @@ class Warehouse:
             raise ConcurrentCommit(f"{self.root} is not empty")
         tables = {name: origin.location(name, manifest) for name in manifest.tables}
         return self.commit(Manifest(), tables=tables, stage=None, log_entry={"event": "forked", "from": origin.root})
+
+
+def create_warehouse(spark: SparkSession, root: str, reset: bool = False) -> Warehouse:
+    """Open the warehouse at ``root``; create it, or with ``reset`` empty it, as typed empty tables.
+
+    Resetting publishes a new version whose tables are empty; earlier versions
+    stay on disk untouched (nothing another run wrote is deleted).
+    """
+    wh = Warehouse(spark, root)
+    base = wh.manifest()
+    if base.version and not reset:
+        return wh
+    run_id = new_run_id()
+    tables = {}
+    for name in ("dim_date", "dim_customer", "dim_product", "fact_sales"):
+        rel, path = wh.new_location(name, run_id)
+        spark.createDataFrame([], schemas.WAREHOUSE_SCHEMAS[name]).write.parquet(path)
+        tables[name] = rel
+    wh.commit(base, tables=tables, stage=None, log_entry={"run": run_id, "event": "created" if not base.version else "reset"})
+    return wh
+
+
+def reload_table(wh: Warehouse, table: str, df: DataFrame) -> Manifest:
+    """Full refresh of one table: write ``df`` as a new version and publish it alone."""
+    run_id = new_run_id()
+    rel, path = wh.new_location(table, run_id)
+    df.select(*schemas.WAREHOUSE_SCHEMAS[table].fieldNames()).write.parquet(path)
+    return wh.commit(wh.manifest(), tables={table: rel}, log_entry={"run": run_id, "event": f"{table} reloaded"})
+
+
+def clear_stage(wh: Warehouse) -> Manifest:
+    """Empty the stage by publishing a manifest without one (the stage's files stay for audit)."""
+    base = wh.manifest()
+    if not base.stage:
+        return base
+    return wh.commit(base, stage=None, log_entry={"event": "stage cleared"})
