@@ -198,7 +198,13 @@ def _empty_stage(wh: Warehouse, base: Manifest, run_id: str) -> Manifest:
     return base
 
 
-def _write_route_outputs(routed: DataFrame, out: str) -> dict[str, str]:
+def _write_route_outputs(routed: DataFrame, out: str, release: DataFrame | None = None) -> dict[str, str]:
+    """Write the conform, customer and product rejects of the routed lines.
+
+    The first write computes (and caches) ``routed``; ``release``, the frame it
+    was computed from, is unpersisted right after, so only one cached copy of the
+    extract is kept.
+    """
     paths = {
         "conform_rejects": f"{out}/conform_rejects",
         "customer_rejects": f"{out}/customer_rejects",
@@ -208,6 +214,8 @@ def _write_route_outputs(routed: DataFrame, out: str) -> dict[str, str]:
         routed.where(F.col("route") == ROUTE_CONFORM).select("sales_order_detail_id", "error_column", "bad_value"),
         paths["conform_rejects"],
     )
+    if release is not None:
+        release.unpersist()
     writers.write_rejects(customer_reject_rows(routed), paths["customer_rejects"], schemas.CUSTOMER_REJECTS)
     writers.write_rejects(product_reject_rows(routed), paths["product_rejects"], schemas.PRODUCT_REJECTS)
     return paths
@@ -349,7 +357,7 @@ def full_load(
     try:
         if on_error == "fail":
             refuse_bad_lines(routed, dim_date)
-        outputs.update(_write_route_outputs(routed, out))
+        outputs.update(_write_route_outputs(routed, out, release=flagged))
         staged = _stage(wh, base, run_id, routed)
     finally:
         routed.unpersist()
@@ -421,7 +429,7 @@ def update_merge(
     routed = route_lines(flagged, dim_customer, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checks.enforce_unique(flagged, ["sales_order_detail_id"], "order_line_updates")
-        outputs = _write_route_outputs(routed, out)
+        outputs = _write_route_outputs(routed, out, release=flagged)
         staged = _stage(wh, base, run_id, routed)
     finally:
         routed.unpersist()
