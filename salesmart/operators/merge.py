@@ -27,7 +27,8 @@ INSERT = "INSERT"
 UPDATE = "UPDATE"
 
 
-def _differs(target_col: Column, source_col: Column, sentinel) -> Column:
+def differs(target_col: Column, source_col: Column, sentinel) -> Column:
+    """The change test of one tracked column (see the module docstring)."""
     if sentinel is None:
         return ~target_col.eqNullSafe(source_col)
     s = F.lit(sentinel)
@@ -60,7 +61,7 @@ def classify_changes(
         joined = source.join(t, source[key] == t["_t_id"], "left")
     changed = reduce(
         lambda a, b: a | b,
-        [_differs(F.col(f"_t_{c}"), F.col(c), sentinel) for c, sentinel in tracked.items()],
+        [differs(F.col(f"_t_{c}"), F.col(c), sentinel) for c, sentinel in tracked.items()],
     )
     action = F.when(F.col("_t_id").isNull(), F.lit(INSERT)).when(changed, F.lit(UPDATE))
     keep = [*source.columns, *[f"_t_{c}" for c in carried]]

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, money
 from ..operators import checks, joins, keys, lookup, merge
-from ..sources import readers, schemas, writers
+from ..sources import readers, schemas, storage, writers
 from ..sources.warehouse import Manifest, Warehouse, new_run_id
 from . import calendar, dimensions, extract
 
@@ -231,7 +232,20 @@ def _merge_stage(
     extra_tables: dict[str, str],
     fail_at: str | None,
     outputs: dict[str, str],
+    budget: int = joins.BROADCAST_BUDGET,
 ) -> LoadResult:
+    """Merge the committed stage into the published fact and publish both changes at once.
+
+    Three plans, by what the data allows:
+
+    * first load (no fact yet): every line is an insert, keys are numbered directly;
+    * small stage (fits the broadcast budget): the change test broadcasts the stage
+      and streams the fact, and untouched fact rows are kept by a broadcast
+      anti-join, so the fact is never shuffled;
+    * large stage: new line ids are found by an anti-join on the id column only and
+      numbered, then one full outer join of fact and stage produces the new fact
+      directly, so the fact is shuffled once.
+    """
     spark = wh.spark
     out = wh.run_folder(run_id)
     stage = wh.read_stage(staged)
@@ -249,9 +263,20 @@ def _merge_stage(
         tracked = TRACKED_WITHOUT_DATE_KEY
 
     outputs["changes"] = f"{out}/changes"
-    if "fact_sales" not in staged.tables:
-        # First load into an empty fact: every staged line is an insert, so the
-        # classify join and a second full copy of the lines are skipped.
+    first_load = "fact_sales" not in staged.tables
+    stage_count = None if first_load else stage.count()
+    if not first_load and not joins.fits_broadcast(mergeable, budget, rows=stage_count):
+        rel, counts, changed_rows = _merge_shuffled(wh, run_id, target, mergeable, tracked, track_date_key, outputs)
+        tables = dict(extra_tables)
+        if rel is not None:
+            _stop(fail_at, "during_fact_write")
+            _verify_fact(changed_rows, dim_date, track_date_key)
+            tables["fact_sales"] = rel
+        return _publish_merge(wh, staged, run_id, tables, counts, outputs, fail_at)
+
+    if first_load:
+        # Every staged line is an insert, so the change test and a second full
+        # copy of the lines are skipped.
         changes = mergeable.withColumn("action", F.lit(merge.INSERT)).withColumn(
             "_t_fact_sales_key", F.lit(None).cast("long")
         ).withColumn("_t_date_key", F.lit(None).cast("int"))
@@ -259,16 +284,15 @@ def _merge_stage(
         inserted = spark.read.parquet(outputs["changes"]).count()
         counts = {"inserted": inserted, "updated": 0, "total": inserted}
     else:
-        stage_count = stage.count()
         changes = merge.classify_changes(
-            mergeable, target, KEY, tracked, carry=["fact_sales_key", "date_key"], source_rows=stage_count
+            mergeable, target, KEY, tracked, carry=["fact_sales_key", "date_key"], source_rows=stage_count, budget=budget
         )
         writers.write_table(changes, outputs["changes"])
         changes = spark.read.parquet(outputs["changes"])
         counts = merge.change_counts(changes)
 
     tables = dict(extra_tables)
-    if counts["total"] or "fact_sales" not in staged.tables:
+    if counts["total"] or first_load:
         start = keys.max_key(target, "fact_sales_key")
         inserts = keys.assign_keys(
             changes.where(F.col("action") == merge.INSERT), KEY, "fact_sales_key", start=start, rows=counts["inserted"]
@@ -283,20 +307,87 @@ def _merge_stage(
             *[c for c in schemas.FACT_SALES.fieldNames() if c != "sales_amount"],
             money.line_amount().alias("sales_amount"),
         )
-        new_fact = merge.apply_changes(target, changed_rows, KEY, changed_count=counts["total"])
+        new_fact = merge.apply_changes(target, changed_rows, KEY, changed_count=counts["total"], budget=budget)
         rel, path = wh.new_location("fact_sales", run_id)
         writers.write_table(new_fact.sortWithinPartitions("order_date"), path)
         _stop(fail_at, "during_fact_write")
         written = spark.read.schema(schemas.FACT_SALES).parquet(path)
-        _verify_fact(written if "fact_sales" not in staged.tables else changed_rows, dim_date, track_date_key)
+        _verify_fact(written if first_load else changed_rows, dim_date, track_date_key)
         tables["fact_sales"] = rel
+    return _publish_merge(wh, staged, run_id, tables, counts, outputs, fail_at)
 
+
+def _publish_merge(wh, staged, run_id, tables, counts, outputs, fail_at) -> LoadResult:
     _stop(fail_at, "before_stage_clear")
     published = wh.commit(staged, tables=tables, stage=None, log_entry={"run": run_id, "event": "merged", **counts})
     log.info("[MERGE COMPLETE] %d rows total (%d inserted, %d updated)", counts["total"], counts["inserted"], counts["updated"])
     return LoadResult(run_id, published, counts, outputs)
 
 
+MERGE_ACTION = "merge_action"
+
+
+def _merge_shuffled(wh, run_id, target, mergeable, tracked, track_date_key, outputs):
+    """Large-stage merge: one full outer join writes the new fact with a ``merge_action`` audit column.
+
+    Returns the new fact's location (None when nothing changed), the counts and
+    the changed rows. The audit column is not part of the fact's declared
+    schema, so readers never see it; the change log is read from it.
+    """
+    spark = wh.spark
+    out = wh.run_folder(run_id)
+    new_ids = mergeable.select(KEY).join(target.select(KEY), KEY, "left_anti")
+    numbered = keys.assign_keys(new_ids, KEY, "_new_key", start=keys.max_key(target, "fact_sales_key"))
+    writers.write_table(numbered, f"{out}/new_keys")
+    source = mergeable.join(spark.read.parquet(f"{out}/new_keys"), KEY, "left")
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns])
+    joined = target.join(s, target[KEY] == s[f"_s_{KEY}"], "full_outer")
+    changed = reduce(
+        lambda a, b: a | b, [merge.differs(target[c], s[f"_s_{c}"], sentinel) for c, sentinel in tracked.items()]
+    )
+    action = (
+        F.when(target[KEY].isNull(), F.lit(merge.INSERT))
+        .when(s[f"_s_{KEY}"].isNotNull() & changed, F.lit(merge.UPDATE))
+    )
+    joined = joined.withColumn(MERGE_ACTION, action)
+    written_by_stage = F.col(MERGE_ACTION).isNotNull()
+
+    def pick(c: str):
+        return F.when(written_by_stage, s[f"_s_{c}"]).otherwise(target[c])
+
+    if track_date_key:
+        date_key = pick("date_key")
+    else:
+        date_key = F.when(F.col(MERGE_ACTION) == merge.INSERT, F.lit(None).cast("int")).otherwise(target["date_key"])
+    new_fact = joined.select(
+        F.when(F.col(MERGE_ACTION) == merge.INSERT, s["_s__new_key"]).otherwise(target["fact_sales_key"]).alias(
+            "fact_sales_key"
+        ),
+        F.coalesce(target[KEY], s[f"_s_{KEY}"]).alias(KEY),
+        pick("sales_order_number").alias("sales_order_number"),
+        pick("order_date").alias("order_date"),
+        date_key.alias("date_key"),
+        pick("customer_key").alias("customer_key"),
+        pick("product_key").alias("product_key"),
+        pick("order_qty").alias("order_qty"),
+        pick("unit_price").alias("unit_price"),
+        F.when(written_by_stage, money.line_amount(s["_s_order_qty"], s["_s_unit_price"]))
+        .otherwise(target["sales_amount"])
+        .alias("sales_amount"),
+        F.col(MERGE_ACTION),
+    )
+    rel, path = wh.new_location("fact_sales", run_id)
+    writers.write_table(new_fact.sortWithinPartitions("order_date"), path)
+    written = spark.read.parquet(path)
+    changed_rows = written.where(F.col(MERGE_ACTION).isNotNull())
+    writers.write_table(changed_rows.select(KEY, F.col(MERGE_ACTION).alias("action")), outputs["changes"])
+    counts = merge.change_counts(spark.read.parquet(outputs["changes"]))
+    if counts["total"] == 0:
+        storage.delete_own(spark, path)  # this run's own unpublished copy of an unchanged fact
+        return None, counts, None
+    return rel, counts, changed_rows.select(*schemas.FACT_SALES.fieldNames())
+
+
 def _verify_fact(rows: DataFrame, dim_date: DataFrame, track_date_key: bool) -> None:
     """Refuse repeated or NULL identifiers and (when keys are written) unknown date keys, in one pass."""
     checks.enforce_constraints(
@@ -411,6 +502,7 @@ def update_merge(
     track_date_key: bool = True,
     fail_at: str | None = None,
     updates: DataFrame | None = None,
+    broadcast_budget: int = joins.BROADCAST_BUDGET,
 ) -> LoadResult:
     """Merge the later line extract into the published fact.
 
@@ -436,7 +528,7 @@ def update_merge(
         flagged.unpersist()
     outputs["stage"] = wh.resolve(staged.stage)
     _stop(fail_at, "after_stage")
-    return _merge_stage(wh, staged, run_id, dim_date, track_date_key, {}, fail_at, outputs)
+    return _merge_stage(wh, staged, run_id, dim_date, track_date_key, {}, fail_at, outputs, broadcast_budget)
 
 
 def backfill_date_keys(spark: SparkSession, root: str) -> LoadResult:

@@ -63,10 +63,15 @@ def test_change_test_with_sentinels(spark):
     assert {r[load.KEY]: r.action for r in without_key.collect()} == {2: "UPDATE", 7: "INSERT"}
 
 
-def test_update_merge_end_to_end(spark, scratch):
+BUDGETS = pytest.mark.parametrize("budget", [None, 0], ids=["broadcast", "shuffled"])
+
+
+@BUDGETS
+def test_update_merge_end_to_end(spark, scratch, budget):
     wh = build(spark, f"{scratch}/wh", TARGET)
     updates = spark.createDataFrame(UPDATES + UPDATES[:2], schemas.ORDER_LINE_UPDATES)
-    result = load.update_merge(spark, None, wh.root, updates=updates)
+    extra = {} if budget is None else {"broadcast_budget": budget}
+    result = load.update_merge(spark, None, wh.root, updates=updates, **extra)
     assert result.counts == {"inserted": 1, "updated": 3, "total": 4}
     out = {r[load.KEY]: r for r in wh.read("fact_sales").collect()}
     assert sorted(out) == [1, 2, 3, 4, 5, 6, 7, 8]
@@ -79,15 +84,19 @@ def test_update_merge_end_to_end(spark, scratch):
     log = {r[load.KEY]: r.action for r in load.merge_change_log(spark, result).collect()}
     assert log == {2: "UPDATE", 3: "UPDATE", 7: "INSERT", 8: "UPDATE"}
     assert wh.read_stage().count() == 0
-    again = load.update_merge(spark, None, wh.root, updates=updates)
+    location = wh.location("fact_sales")
+    again = load.update_merge(spark, None, wh.root, updates=updates, **extra)
     assert again.counts == {"inserted": 0, "updated": 0, "total": 0}
+    assert wh.location("fact_sales") == location
     assert sorted(map(tuple, wh.read("fact_sales").collect())) == sorted(map(tuple, out.values()))
 
 
-def test_package_variant_leaves_date_keys(spark, scratch):
+@BUDGETS
+def test_package_variant_leaves_date_keys(spark, scratch, budget):
     wh = build(spark, f"{scratch}/wh", TARGET)
     updates = spark.createDataFrame(UPDATES, schemas.ORDER_LINE_UPDATES)
-    result = load.update_merge(spark, None, wh.root, updates=updates, track_date_key=False)
+    extra = {} if budget is None else {"broadcast_budget": budget}
+    result = load.update_merge(spark, None, wh.root, updates=updates, track_date_key=False, **extra)
     assert result.counts == {"inserted": 1, "updated": 3, "total": 4}
     out = {r[load.KEY]: r for r in wh.read("fact_sales").collect()}
     assert out[3].date_key == 20110531  # stale key kept on update

@@ -99,3 +99,17 @@ def test_strict_policy_on_clean_inputs_equals_the_redirecting_load(spark, data_r
     load.full_load(spark, clean, redirect.root)
     assert strict.read("fact_sales").count() > 0
     assert rows(strict.read("fact_sales")) == rows(redirect.read("fact_sales"))
+
+
+@pytest.mark.parametrize("track_date_key", [True, False])
+def test_shuffled_merge_equals_broadcast_merge(spark, loaded, tmp_path, track_date_key):
+    sources, origin, first = loaded
+    small = fork(spark, origin, first.manifest, tmp_path / "small")
+    large = fork(spark, origin, first.manifest, tmp_path / "large")
+    a = load.update_merge(spark, sources, small.root, track_date_key=track_date_key)
+    b = load.update_merge(spark, sources, large.root, track_date_key=track_date_key, broadcast_budget=0)
+    assert a.counts == b.counts and a.counts["total"] > 0
+    assert rows(small.read("fact_sales")) == rows(large.read("fact_sales"))
+    assert rows(load.merge_change_log(spark, a)) == rows(load.merge_change_log(spark, b))
+    again = load.update_merge(spark, sources, large.root, track_date_key=track_date_key, broadcast_budget=0)
+    assert again.counts["total"] == 0
