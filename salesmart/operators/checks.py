@@ -7,7 +7,6 @@ published. Report variants return the offending values; ``enforce_*`` raise.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +59,6 @@ def enforce_foreign_key(df: DataFrame, key: str, parent: DataFrame, parent_key:
         raise ConstraintViolation(f"{table}.{key} has values without a parent row, e.g. {[r[0] for r in sample]}")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def enforce_constraints(
     df: DataFrame,
     table: str,

@@ -40,12 +40,3 @@ def lookup(
         return df.join(F.broadcast(keys), df[id_col] == keys["_lookup_id"], "left").drop("_lookup_id")
     # Too large to broadcast: shuffle, with hot ids (e.g. one wholesale customer) split off.
     return joins.skew_split_join(df, keys, id_col, "_lookup_id", "left").drop("_lookup_id")
-
-
-class LookupMiss(RuntimeError):
-    """Raised by the failing lookup policy when a business id has no dimension row."""
-
-
-def split_matches(df: DataFrame, key_col: str) -> tuple[DataFrame, DataFrame]:
-    """Split a looked-up frame into matched rows and misses."""
-    return df.where(F.col(key_col).isNotNull()), df.where(F.col(key_col).isNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, money
 from ..operators import checks, joins
+from . import reports
 
 
 def fact_row_count(fact: DataFrame) -> DataFrame:
@@ -83,10 +84,8 @@ def amount_mismatches(fact: DataFrame, n: int = 20) -> DataFrame:
 
 def recent_daily_sales(fact: DataFrame, as_of: dt.date | str = dt.date(2014, 12, 31), days: int = 7) -> DataFrame:
     """Sales per order date from ``as_of`` minus ``days`` on (later dates included), newest first."""
-    as_of = dates.to_date_value(as_of)
-    since = as_of - dt.timedelta(days=days)
     return (
-        fact.where(F.col("order_date") >= F.lit(since))
+        reports.filter_recent(fact, as_of, days)
         .groupBy("order_date")
         .agg(F.sum("sales_amount").alias("total_sales"))
         .orderBy(F.col("order_date").desc())

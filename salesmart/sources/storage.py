@@ -64,7 +64,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
-
-
-def is_empty_table(spark: SparkSession, path: str) -> bool:
-    return not exists(spark, path)

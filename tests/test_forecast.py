@@ -1,10 +1,8 @@
 import datetime as dt
-from decimal import Decimal
 
 import pandas as pd
 
 from salesmart.plans import entrypoints, forecast
-from salesmart.sources import schemas
 
 
 def test_next_quarter():
