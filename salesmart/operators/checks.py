@@ -65,8 +65,8 @@ def enforce_constraints(
     unique: list[str] = (),
     not_null: list[str] = (),
     foreign_key: tuple[str, DataFrame, str] | None = None,
-) -> None:
-    """Check keys, required columns and one foreign key in a single aggregate pass.
+) -> int:
+    """Check keys, required columns and one foreign key in a single aggregate pass; return the row count.
 
     A key repeats a value exactly when its non-null count exceeds its distinct
     count. The parent of the foreign key must be small (it is broadcast), as the
@@ -95,3 +95,4 @@ def enforce_constraints(
         problems.append(f"{foreign_key[0]} has {row['_orphans']} values without a parent row")
     if problems:
         raise ConstraintViolation(f"{table}: " + "; ".join(problems))
+    return int(row["_rows"])

@@ -29,14 +29,19 @@ def lookup(
     out_col: str | None = None,
     dim_id_col: str | None = None,
     budget: int = joins.BROADCAST_BUDGET,
+    dim_rows: int | None = None,
 ) -> DataFrame:
-    """Left-join ``key_col`` onto ``df`` by ``id_col``; a miss or a NULL id gives NULL."""
+    """Left-join ``key_col`` onto ``df`` by ``id_col``; a miss or a NULL id gives NULL.
+
+    ``dim_rows``, the dimension's row count when already known, bounds the key
+    map's size, so the map need not be counted before deciding to broadcast it.
+    """
     dim_id_col = dim_id_col or id_col
     out_col = out_col or key_col
     keys = key_map(dim, dim_id_col, key_col).select(
         F.col(dim_id_col).alias("_lookup_id"), F.col(key_col).alias(out_col)
     )
-    if joins.fits_broadcast(keys, budget):
+    if joins.fits_broadcast(keys, budget, rows=dim_rows):
         return df.join(F.broadcast(keys), df[id_col] == keys["_lookup_id"], "left").drop("_lookup_id")
     # Too large to broadcast: shuffle, with hot ids (e.g. one wholesale customer) split off.
     return joins.skew_split_join(df, keys, id_col, "_lookup_id", "left").drop("_lookup_id")

@@ -86,7 +86,13 @@ def _stop(fail_at: str | None, point: str) -> None:
 
 
 # --------------------------------------------------------------- routing
-def route_lines(extracted: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+def route_lines(
+    extracted: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    customer_rows: int | None = None,
+    product_rows: int | None = None,
+) -> DataFrame:
     """Annotate each extract line with its route, keys and conform error.
 
     The customer lookup comes first: a line that misses both keys is only a
@@ -94,8 +100,8 @@ def route_lines(extracted: DataFrame, dim_customer: DataFrame, dim_product: Data
     already carry the conform flags (see ``extract.with_conform_errors``).
     """
     flagged = extracted if "error_column" in extracted.columns else extract.with_conform_errors(extracted)
-    looked = lookup.lookup(flagged, dim_customer, "customer_id", "customer_key")
-    looked = lookup.lookup(looked, dim_product, "product_id", "product_key")
+    looked = lookup.lookup(flagged, dim_customer, "customer_id", "customer_key", dim_rows=customer_rows)
+    looked = lookup.lookup(looked, dim_product, "product_id", "product_key", dim_rows=product_rows)
     route = (
         F.when(F.col("error_column").isNotNull(), F.lit(ROUTE_CONFORM))
         .when(F.col("customer_key").isNull(), F.lit(ROUTE_CUSTOMER_MISS))
@@ -250,7 +256,7 @@ def _merge_stage(
     out = wh.run_folder(run_id)
     stage = wh.read_stage(staged)
     target = wh.read("fact_sales", staged)
-    checks.enforce_constraints(stage, "stage", unique=[KEY], not_null=[KEY])
+    stage_count = checks.enforce_constraints(stage, "stage", unique=[KEY], not_null=[KEY])
 
     if track_date_key:
         checked = with_calendar_check(stage, dim_date)
@@ -264,7 +270,6 @@ def _merge_stage(
 
     outputs["changes"] = f"{out}/changes"
     first_load = "fact_sales" not in staged.tables
-    stage_count = None if first_load else stage.count()
     if not first_load and not joins.fits_broadcast(mergeable, budget, rows=stage_count):
         rel, counts, changed_rows = _merge_shuffled(wh, run_id, target, mergeable, tracked, track_date_key, outputs)
         tables = dict(extra_tables)
@@ -424,13 +429,13 @@ def full_load(
     existing_customers = (
         wh.read("dim_customer", base) if "dim_customer" in base.tables else readers.customer_dim(spark, sources_dir)
     )
-    dim_customer = _load_dim(
+    dim_customer, customer_rows = _load_dim(
         wh, base, run_id, "dim_customer",
         dimensions.load_customer_dimension(existing_customers, readers.source_customers(spark, sources_dir), now),
         tables, outputs, "customer_key",
     )
     existing_products = wh.read("dim_product", base)
-    dim_product = _load_dim(
+    dim_product, product_rows = _load_dim(
         wh, base, run_id, "dim_product",
         dimensions.load_product_dimension(existing_products, readers.source_products(spark, sources_dir), now),
         tables, outputs, "product_key", unique_ids=True,
@@ -444,7 +449,9 @@ def full_load(
     # The flagged extract feeds both lookups (and their hot-key passes); the
     # routed lines feed every side output and the stage: each is computed once.
     flagged = extract.with_conform_errors(extracted).persist(StorageLevel.MEMORY_AND_DISK)
-    routed = route_lines(flagged, dim_customer, dim_product).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = route_lines(flagged, dim_customer, dim_product, customer_rows, product_rows).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
         if on_error == "fail":
             refuse_bad_lines(routed, dim_date)
@@ -475,7 +482,8 @@ def _load_calendar(wh, base, run_id, start, end, tables) -> DataFrame:
     return dim_date
 
 
-def _load_dim(wh, base, run_id, table, loaded, tables, outputs, key_col, unique_ids=False) -> DataFrame:
+def _load_dim(wh, base, run_id, table, loaded, tables, outputs, key_col, unique_ids=False) -> tuple[DataFrame, int | None]:
+    """Publish-ready dimension version and its row count (None when the published one is reused)."""
     spark = wh.spark
     out = wh.run_folder(run_id)
     outputs[f"{table}_set_aside"] = f"{out}/{table}_set_aside"
@@ -483,16 +491,16 @@ def _load_dim(wh, base, run_id, table, loaded, tables, outputs, key_col, unique_
     outputs[f"{table}_repeated_ids"] = f"{out}/{table}_repeated_ids"
     writers.write_table(loaded.repeated_ids, outputs[f"{table}_repeated_ids"])
     if table in base.tables and loaded.inserted.limit(1).count() == 0:
-        return wh.read(table, base)
+        return wh.read(table, base), None
     rel, path = wh.new_location(table, run_id)
     writers.write_table(loaded.dimension, path)
     written = spark.read.schema(schemas.WAREHOUSE_SCHEMAS[table]).parquet(path)
     id_col = "product_id" if table == "dim_product" else "customer_id"
-    checks.enforce_constraints(
+    rows = checks.enforce_constraints(
         written, table, unique=[key_col, id_col] if unique_ids else [key_col], not_null=[key_col, id_col, "created_at"]
     )
     tables[table] = rel
-    return written
+    return written, rows
 
 
 def update_merge(
