@@ -42,6 +42,7 @@ class WarehouseState:
 
 
 def scenario_root(spark: SparkSession, sources_dir: str, scenario: str) -> str:
+    """Folder of one warehouse scenario for a sources folder, under the session's checkpoint folder."""
     folder = sources_dir.rstrip("/")
     digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:10]
     return f"{checkpoint_root(spark)}/salesmart-{_PROCESS}/{folder.split('/')[-1]}-{digest}/{scenario}"
@@ -136,34 +137,41 @@ def date_rejects(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def customer_dimension_load(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The customer dimension the full load published: earlier rows unchanged plus new fitting customers."""
     state = loaded_state(spark, sources_dir)
     return state.warehouse(spark).read("dim_customer", state.full.manifest)
 
 
 def product_dimension_load(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The product dimension the full load built from the catalogue, keys 1, 2, 3 by product id."""
     state = loaded_state(spark, sources_dir)
     return state.warehouse(spark).read("dim_product", state.full.manifest)
 
 
 def fact_sales_full_load(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The sales fact the first full load published."""
     state = loaded_state(spark, sources_dir)
     return state.warehouse(spark).read("fact_sales", state.full.manifest)
 
 
 def fact_sales_merge(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The sales fact after the full load and one merge of the later line extract."""
     state = merged_state(spark, sources_dir)
     return state.warehouse(spark).read("fact_sales", state.merged.manifest)
 
 
 def merge_summary(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Inserted, updated and total lines of the update merge, as its completion message reports them."""
     return load.merge_summary(spark, merged_state(spark, sources_dir).merged)
 
 
 def merge_change_log(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """One INSERT or UPDATE label per line the update merge wrote."""
     return load.merge_change_log(spark, merged_state(spark, sources_dir).merged)
 
 
 def fact_sales_merge_no_date_key(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The fact after the package-style merge: six tracked columns, date keys left unset."""
     wh, result = _package_state(spark, sources_dir)
     return wh.read("fact_sales", result.manifest)
 
@@ -254,59 +262,72 @@ def load_reject_summary(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 # =============================================================== audit checks
 def fact_row_count(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Rows of the published fact (audit)."""
     return quality.fact_row_count(_tables(spark, sources_dir)["fact_sales"])
 
 
 def stage_row_count(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Rows left in the landing stage; 0 after a good load (audit)."""
     return quality.stage_row_count(_tables(spark, sources_dir)["stage"])
 
 
 def duplicate_line_surplus(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Fact rows beyond one per line id; 0 on a good load (audit)."""
     return quality.duplicate_line_surplus(_tables(spark, sources_dir)["fact_sales"])
 
 
 def missing_dimension_keys(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Fact rows whose customer or product key has no dimension row (audit)."""
     t = _tables(spark, sources_dir)
     return quality.missing_dimension_keys(t["fact_sales"], t["dim_customer"], t["dim_product"])
 
 
 def order_date_bounds(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Earliest and latest order date in the fact (audit)."""
     return quality.order_date_bounds(_tables(spark, sources_dir)["fact_sales"])
 
 
 def amount_mismatches(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Up to twenty fact rows whose stored amount is not quantity times price (audit)."""
     return quality.amount_mismatches(_tables(spark, sources_dir)["fact_sales"])
 
 
 def recent_daily_sales(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Sales per order date over the week up to 2014-12-31, newest first (audit)."""
     return quality.recent_daily_sales(_tables(spark, sources_dir)["fact_sales"], dt.date(2014, 12, 31))
 
 
 def orphan_date_key_count(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Fact rows whose date key is NULL or not in the calendar (audit)."""
     t = _tables(spark, sources_dir)
     return quality.orphan_date_key_count(t["fact_sales"], t["dim_date"])
 
 
 def top_customers(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The ten customer names with the highest sales, namesakes added together."""
     t = _tables(spark, sources_dir)
     return quality.top_customers(t["fact_sales"], t["dim_customer"])
 
 
 def latest_sales_days(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Sales of the ten latest calendar dates with sales, with month name and year."""
     t = _tables(spark, sources_dir)
     return quality.latest_sales_days(t["fact_sales"], t["dim_date"])
 
 
 def warehouse_health_check(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Every audit check as one job, with a pass or fail verdict per check."""
     t = _tables(spark, sources_dir)
     return quality.warehouse_health_check(t["fact_sales"], t["stage"], t["dim_customer"], t["dim_product"], t["dim_date"])
 
 
 def unique_key_violations(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Values that repeat a declared key in the dimensions, the fact or the calendar."""
     return quality.unique_key_violations(_tables(spark, sources_dir))
 
 
 def not_null_violations(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """NULL counts of every column the warehouse declares required."""
     return quality.not_null_violations(_tables(spark, sources_dir))
 
 
@@ -317,101 +338,122 @@ def _report(spark: SparkSession, sources_dir: str, params: reports.ReportParamet
 
 
 def customer_list(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The report's customer choice list: every dimension key and name, by name."""
     state = loaded_state(spark, sources_dir)
     return reports.customer_list(state.warehouse(spark).read("dim_customer", state.full.manifest))
 
 
 def category_list(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The report's category choice list: distinct non-null categories, sorted."""
     state = loaded_state(spark, sources_dir)
     return reports.category_list(state.warehouse(spark).read("dim_product", state.full.manifest))
 
 
 def customers_for_range(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Customers with a sale in the report's default date range (cascading choice list)."""
     t = _tables(spark, sources_dir)
     return reports.customers_for_range(t["fact_sales"], t["dim_customer"])
 
 
 def sales_overview(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The report's line-level dataset under its default parameters."""
     return reports.sales_overview(_report(spark, sources_dir)[1])
 
 
 def sales_over_time(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Report sales per order date (the line chart)."""
     return reports.sales_over_time(_report(spark, sources_dir)[1])
 
 
 def sales_by_category(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Report sales per product category (the category chart)."""
     return reports.sales_by_category(_report(spark, sources_dir)[1])
 
 
 def category_share(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Each category's percentage of report sales (the chart's labels)."""
     return reports.category_share(_report(spark, sources_dir)[1])
 
 
 def sales_kpis(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The report's headline revenue, units and distinct orders."""
     return reports.sales_kpis(_report(spark, sources_dir)[1])
 
 
 def report_previews(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Headline figures of the report's three preview runs: all, one customer, one category."""
     t = _tables(spark, sources_dir)
     return reports.report_previews(t["fact_sales"], t["dim_customer"], t["dim_product"])
 
 
 def report_parameter_cascade(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """One report run from one filtered base: rows and revenue of every dataset it serves."""
     t = _tables(spark, sources_dir)
     return reports.report_parameter_cascade(t["fact_sales"], t["dim_customer"], t["dim_product"])
 
 
 # =============================================================== analysis
 def monthly_sales_by_category(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Revenue, units and orders per year, month and product category."""
     t = _tables(spark, sources_dir)
     return analytics.monthly_sales_by_category(t["fact_sales"], t["dim_date"], t["dim_product"])
 
 
 def sales_by_country_year(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Revenue and distinct buying customers per customer country and order year."""
     t = _tables(spark, sources_dir)
     return analytics.sales_by_country_year(t["fact_sales"], t["dim_customer"])
 
 
 def top_products(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The twenty products with the highest revenue, with category and units."""
     t = _tables(spark, sources_dir)
     return analytics.top_products(t["fact_sales"], t["dim_product"])
 
 
 def weekend_weekday_sales(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Lines, revenue and sales days per year, weekend against weekday."""
     t = _tables(spark, sources_dir)
     return analytics.weekend_weekday_sales(t["fact_sales"], t["dim_date"])
 
 
 def weekly_sales(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Revenue per year and Sunday-start calendar week, with the week's first and last sales date."""
     t = _tables(spark, sources_dir)
     return analytics.weekly_sales(t["fact_sales"], t["dim_date"])
 
 
 def quarterly_growth(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Revenue per quarter against the same quarter a year earlier."""
     t = _tables(spark, sources_dir)
     return analytics.quarterly_growth(t["fact_sales"], t["dim_date"])
 
 
 def customer_order_summary(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Per customer key: first and last order date, orders, lines and revenue."""
     return analytics.customer_order_summary(_tables(spark, sources_dir)["fact_sales"])
 
 
 def customers_without_sales(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Customer dimension rows no fact row references."""
     t = _tables(spark, sources_dir)
     return analytics.customers_without_sales(t["fact_sales"], t["dim_customer"])
 
 
 def products_without_sales(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Product dimension rows no fact row references."""
     t = _tables(spark, sources_dir)
     return analytics.products_without_sales(t["fact_sales"], t["dim_product"])
 
 
 def daily_sales_running_total(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Daily revenue with its running total within each year."""
     return analytics.daily_sales_running_total(_tables(spark, sources_dir)["fact_sales"])
 
 
 # =============================================================== source profiles
 def source_orphan_lines(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Source lines the extract drops, by reason (no header, NULL or unknown customer)."""
     return profiling.source_orphan_lines(
         readers.order_lines(spark, sources_dir),
         readers.order_headers(spark, sources_dir),
@@ -420,50 +462,61 @@ def source_orphan_lines(spark: SparkSession, sources_dir: str) -> DataFrame:
 
 
 def source_repeat_counts(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Rows, distinct rows, surplus copies and distinct ids of each source table."""
     names = ["order_lines", "order_headers", "order_line_updates", "source_customers", "source_products", "customer_dim"]
     return profiling.source_repeat_counts({n: readers.read_named(spark, sources_dir, n) for n in names})
 
 
 def length_violations(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Source values longer than their warehouse column allows, per table and column."""
     names = ["order_headers", "order_line_updates", "source_customers", "source_products"]
     return profiling.length_violations({n: readers.read_named(spark, sources_dir, n) for n in names})
 
 
 def namesake_customers(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Names shared by several source customers, which the top-customer ranking adds together."""
     return profiling.namesake_customers(readers.source_customers(spark, sources_dir))
 
 
 def dimension_drift(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Published customer rows whose attributes no longer match the source, with the columns that differ."""
     return profiling.dimension_drift(readers.customer_dim(spark, sources_dir), readers.source_customers(spark, sources_dir))
 
 
 def late_arriving_lines(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Per order month: lines, lines changed 30 or more days after the order, largest lag."""
     return profiling.late_arriving_lines(readers.order_lines(spark, sources_dir), readers.order_headers(spark, sources_dir))
 
 
 def order_number_variants(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Order numbers that collide once surrounding spaces and case are ignored."""
     return profiling.order_number_variants(readers.order_headers(spark, sources_dir))
 
 
 # =============================================================== approximate and modelled
 def approx_distinct_customers_monthly(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per order month (HyperLogLog++)."""
     return approx.approx_distinct_customers_monthly(_tables(spark, sources_dir)["fact_sales"])
 
 
 def approx_order_value_quantiles(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per year."""
     return approx.approx_order_value_quantiles(_tables(spark, sources_dir)["fact_sales"])
 
 
 def approx_heavy_products(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Products in at least 2% of fact lines, with approximate line counts (Misra-Gries)."""
     return approx.approx_heavy_products(_tables(spark, sources_dir)["fact_sales"])
 
 
 def customer_identity_clusters(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Source customer ids grouped into likely persons by shared email or name and city."""
     checkpoint_root(spark)
     return identity.customer_identity_clusters(readers.source_customers(spark, sources_dir))
 
 
 def daily_sales_forecast(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Daily revenue forecast per category for the quarter after the fact's last sales day."""
     t = _tables(spark, sources_dir)
     return forecast.daily_sales_forecast(t["fact_sales"], t["dim_product"])
 
