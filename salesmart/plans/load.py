@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import dates, money
+from ..functions import dates, money, text
 from ..operators import checks, joins, keys, lookup, merge
 from ..sources import readers, schemas, storage, writers
 from ..sources.warehouse import Manifest, Warehouse, new_run_id
@@ -186,7 +186,7 @@ def _stage(wh: Warehouse, base: Manifest, run_id: str, routed: DataFrame) -> Man
     """Append the matched lines to the (empty) stage, all or nothing."""
     rows = stage_rows(routed)
     bad = rows.where(
-        F.col(KEY).isNull() | checks_too_long("sales_order_number", schemas.ORDER_NUMBER_LIMIT)
+        F.col(KEY).isNull() | text.too_long("sales_order_number", schemas.ORDER_NUMBER_LIMIT)
     ).limit(1).count()
     if bad:
         raise checks.ConstraintViolation("stage rows do not fit the stage types; nothing appended")
@@ -195,10 +195,6 @@ def _stage(wh: Warehouse, base: Manifest, run_id: str, routed: DataFrame) -> Man
     return wh.commit(base, stage=rel, log_entry={"run": run_id, "event": "staged"})
 
 
-def checks_too_long(column: str, limit: int):
-    return F.coalesce(F.length(column) > limit, F.lit(False))
-
-
 def _empty_stage(wh: Warehouse, base: Manifest, run_id: str) -> Manifest:
     if base.stage:
         return wh.commit(base, stage=None, log_entry={"run": run_id, "event": "stage emptied"})
