@@ -9,6 +9,7 @@ from salesmart.sources.warehouse import Warehouse
 CREATED = dt.datetime(2011, 1, 1)
 
 
+# The default dimension rows are made up for the tests.
 def build(spark, root, fact_rows, customers=((1, 100, "Ann Example"),), products=((1, 200, "Widget", "Parts"),)):
     wh = Warehouse(spark, root)
     tables = {}

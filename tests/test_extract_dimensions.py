@@ -9,6 +9,7 @@ TS = dt.datetime(2014, 1, 1)
 
 
 def test_extract_joins_dedups_and_derives(spark):
+    # Made-up source rows for the test, with copies, a padded lower-case number and missing links.
     lines = spark.createDataFrame(
         [
             (1, 10, 700, 2, Decimal("1.2500"), Decimal(0), None, TS),
@@ -54,6 +55,7 @@ def test_conform_reports_quantity_first(spark):
 
 
 def test_customer_dimension_inserts_only_new_fitting_ids(spark):
+    # Made-up customers for the test, including over-long and padded text.
     existing = spark.createDataFrame(
         [(5, 100, "Old Name", None, None, None, TS), (9, 100, "Old Name", None, None, None, TS), (7, 101, "B", None, None, None, TS)],
         schemas.DIM_CUSTOMER,
@@ -80,6 +82,7 @@ def test_customer_dimension_inserts_only_new_fitting_ids(spark):
 
 
 def test_product_dimension_keeps_text_exactly(spark):
+    # Made-up catalogue rows for the test, with case and space variants.
     source = spark.createDataFrame(
         [
             (900, "N1", "Bolt", "Sub", "Parts", None, TS),

@@ -20,6 +20,7 @@ def fact(key, line, number, date, qty, price, date_key="auto"):
     return (key, line, number, date, dk, 1, 1, qty, None if price is None else Decimal(price), amount)
 
 
+# Made-up fact lines and updates for the test.
 TARGET = [
     fact(1, 1, "SO1", D, 1, 10),
     fact(2, 2, "SO2", D, 1, 10),

@@ -18,6 +18,7 @@ def row(key, line, date=D, date_key="auto", ckey=1, pkey=1, qty=2, price="5", am
 
 
 def frames(spark, rows):
+    # Made-up dimension rows for the test, including namesakes and odd categories.
     fact = spark.createDataFrame(rows, schemas.FACT_SALES)
     customers = spark.createDataFrame(
         [(1, 100, "Ann Example", None, None, "Utopia", CREATED), (2, 101, "Ann Example", None, None, "UTOPIA", CREATED)],

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from salesmart.sources import readers, schemas
 
+# Made-up customers for the test.
 ROWS = [
     (20000, "Ann Example", "ann@example.test", "Springfield", "Utopia", dt.datetime(2012, 6, 17, 11, 58, 11)),
     (20001, None, None, None, None, dt.datetime(2013, 1, 2, 3, 4, 5)),
