@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -219,11 +220,24 @@ def _write_route_outputs(routed: DataFrame, out: str, release: DataFrame | None
     )
     if release is not None:
         release.unpersist()
-    writers.write_rejects(customer_reject_rows(routed), paths["customer_rejects"], schemas.CUSTOMER_REJECTS)
-    writers.write_rejects(product_reject_rows(routed), paths["product_rejects"], schemas.PRODUCT_REJECTS)
+    _concurrently(
+        lambda: writers.write_rejects(customer_reject_rows(routed), paths["customer_rejects"], schemas.CUSTOMER_REJECTS),
+        lambda: writers.write_rejects(product_reject_rows(routed), paths["product_rejects"], schemas.PRODUCT_REJECTS),
+    )
     return paths
 
 
+def _concurrently(*tasks):
+    """Run independent Spark jobs from separate driver threads; results in order, first error raised.
+
+    Small independent jobs (side outputs, dimension loads) then share the
+    cluster instead of waiting for one another.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 # --------------------------------------------------------------- merging
 def _merge_stage(
     wh: Warehouse,
@@ -420,21 +434,25 @@ def full_load(
     tables: dict[str, str] = {}
     outputs: dict[str, str] = {}
 
-    dim_date = _load_calendar(wh, base, run_id, calendar_start, calendar_end, tables)
-
     existing_customers = (
         wh.read("dim_customer", base) if "dim_customer" in base.tables else readers.customer_dim(spark, sources_dir)
     )
-    dim_customer, customer_rows = _load_dim(
-        wh, base, run_id, "dim_customer",
-        dimensions.load_customer_dimension(existing_customers, readers.source_customers(spark, sources_dir), now),
-        tables, outputs, "customer_key",
-    )
-    existing_products = wh.read("dim_product", base)
-    dim_product, product_rows = _load_dim(
-        wh, base, run_id, "dim_product",
-        dimensions.load_product_dimension(existing_products, readers.source_products(spark, sources_dir), now),
-        tables, outputs, "product_key", unique_ids=True,
+
+    def customer_dimension():
+        loaded = dimensions.load_customer_dimension(existing_customers, readers.source_customers(spark, sources_dir), now)
+        return _load_dim(wh, base, run_id, "dim_customer", loaded, tables, outputs, "customer_key")
+
+    def product_dimension():
+        loaded = dimensions.load_product_dimension(
+            wh.read("dim_product", base), readers.source_products(spark, sources_dir), now
+        )
+        return _load_dim(wh, base, run_id, "dim_product", loaded, tables, outputs, "product_key", unique_ids=True)
+
+    # The calendar and the two dimensions are independent jobs; they run side by side.
+    dim_date, (dim_customer, customer_rows), (dim_product, product_rows) = _concurrently(
+        lambda: _load_calendar(wh, base, run_id, calendar_start, calendar_end, tables),
+        customer_dimension,
+        product_dimension,
     )
 
     extracted = extract.sales_extract(
