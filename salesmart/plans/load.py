@@ -266,15 +266,19 @@ def _merge_stage(
     out = wh.run_folder(run_id)
     stage = wh.read_stage(staged)
     target = wh.read("fact_sales", staged)
-    stage_count = checks.enforce_constraints(stage, "stage", unique=[KEY], not_null=[KEY])
-
     if track_date_key:
         checked = with_calendar_check(stage, dim_date)
         outputs["date_rejects"] = f"{out}/date_rejects"
-        writers.write_table(date_reject_rows(checked), outputs["date_rejects"])
+        # The stage check and the date-reject output are independent jobs; a failed
+        # check leaves only this run's own unpublished side output behind.
+        stage_count, _ = _concurrently(
+            lambda: checks.enforce_constraints(stage, "stage", unique=[KEY], not_null=[KEY]),
+            lambda: writers.write_table(date_reject_rows(checked), outputs["date_rejects"]),
+        )
         mergeable = checked.where(F.col("date_in_calendar")).drop("date_in_calendar")
         tracked = TRACKED_WITH_DATE_KEY
     else:
+        stage_count = checks.enforce_constraints(stage, "stage", unique=[KEY], not_null=[KEY])
         mergeable = stage
         tracked = TRACKED_WITHOUT_DATE_KEY
 
