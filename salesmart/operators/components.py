@@ -1,20 +1,23 @@
 """Connected components of a large graph with DataFrame joins.
 
-Each round propagates the smallest label across every edge (one join and one
-grouped ``min``), then lets every node jump to its label's label (pointer
-jumping), which halves path lengths, so rounds grow with the logarithm of
-the graph's diameter. Every round's labels are checkpointed to the session's
-checkpoint folder, so lineage stays one round deep and a lost executor only
-recomputes the current round. A node of very high degree costs one partial
-aggregate per partition, never a pair list.
+The edges are rewritten round by round until every node points straight at the
+smallest node of its component. One round has two steps: each node first hands
+its smallest neighbour to its larger neighbours, then to itself and its smaller
+neighbours. Both keep the components as they are and flatten the graph, so the
+number of rounds grows with the logarithm of its size, also on long chains with
+unfavourable numbering. Each round is cut off with a checkpoint in the session's
+checkpoint folder, so a lost executor recomputes one round at most. A hub costs
+one partially aggregated minimum and one join row per edge, never a pair list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from ..session import checkpoint_root
 
 
 def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
@@ -27,24 +30,57 @@ def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Return (``node``, ``component``) with the smallest node id of each component."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        pushed = both.join(labels.select(F.col("id").alias("dst"), "label"), "dst").select(F.col("src").alias("id"), "label")
-        propagated = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
-        parent = propagated.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = propagated.join(parent, propagated["label"] == parent["_pid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        previous = labels.select("id", F.col("label").alias("_previous"))
-        changed = jumped.join(previous, "id").where(F.col("label") != F.col("_previous")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+def _point_larger_neighbours_at_minimum(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("_low"))
+    return (
+        both.join(smallest, "src")
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.least("src", "_low").alias("dst"))
+        .distinct()
+    )
+
+
+def _point_smaller_neighbours_at_minimum(edges: DataFrame) -> DataFrame:
+    """Edges run from the larger to the smaller node, as the step before leaves them."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("_low"))
+    moved = edges.join(smallest, "src").where(F.col("dst") != F.col("_low"))
+    return (
+        moved.select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+        .unionByName(smallest.select("src", F.col("_low").alias("dst")))
+        .distinct()
+    )
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, node: str = "id", on_round: Callable[[int], None] | None = None
+) -> DataFrame:
+    """Return (``node``, ``component``) with the smallest node id of each component.
+
+    ``edges`` has the columns ``src`` and ``dst``; direction, repeats and loops do
+    not matter. ``on_round`` is told the number of each finished round.
+    """
+    checkpoint_root(nodes.sparkSession)
+    current = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint()
+    )
+    state, finished = None, 0
+    while True:
+        seen = current.agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("digest")
+        ).first()
+        if seen["n"] == 0 or seen == state:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("id").alias(node), F.col("label").alias("component"))
+        state = seen
+        current = _point_smaller_neighbours_at_minimum(_point_larger_neighbours_at_minimum(current)).checkpoint()
+        finished += 1
+        if on_round:
+            on_round(finished)
+    roots = current.select(F.col("src").alias(node), F.col("dst").alias("_root"))
+    return (
+        nodes.select(node).distinct().join(roots, node, "left")
+        .select(node, F.coalesce("_root", node).alias("component"))
+    )

@@ -1,7 +1,9 @@
 """Approximate operators against exact brute force; components against union-find."""
 
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.components import connected_components, star_edges
@@ -91,6 +93,18 @@ def test_components_match_union_find(spark):
     assert {r.id: r.component for r in got.collect()} == {v: min(k for k in nodes if expected[k] == expected[v]) for v in nodes}
 
 
+@pytest.mark.parametrize("length", [400, 2000])
+def test_long_randomly_numbered_chain_needs_few_rounds(spark, length):
+    order = list(range(length))
+    random.Random(length).shuffle(order)
+    rounds = []
+    got = connected_components(
+        spark.range(length), spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long"), on_round=rounds.append
+    )
+    assert {r.component for r in got.collect()} == {0}
+    assert len(rounds) <= 2 * math.ceil(math.log2(length))
+
+
 def test_star_edges_link_to_group_minimum_only(spark):
     members = spark.createDataFrame([(5, "a"), (3, "a"), (9, "a"), (4, "b")], "id long, g string")
     assert sorted(map(tuple, star_edges(members, "id", "g").collect())) == [(5, 3), (9, 3)]
