@@ -89,13 +89,13 @@ def window_hashes(hashes: np.ndarray, slots: np.ndarray, length: int) -> tuple[n
 
 
 def _windows(texts: DataFrame, lengths: list[int] | None, bitmap: np.ndarray | None) -> DataFrame:
-    """(``id``, ``at``, ``window``, ``slots``) per window; ``lengths`` None: one that fits each text."""
+    """(``id``, ``at``, ``length``, ``window``, ``slots``) per window; ``lengths`` None: one that fits each text."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, marked = WordKinds(), shared.value
         for batch in batches:
-            ids, places, windows, values = [], [], [], []
+            ids, places, sizes, windows, values = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 hashes, slots, words = template(text.as_py(), kinds)
                 for length in lengths or [min(WINDOW, max(SHORTEST, len(hashes)))]:
@@ -106,15 +106,16 @@ def _windows(texts: DataFrame, lengths: list[int] | None, bitmap: np.ndarray | N
                         at, mixed = at[hit], mixed[hit]
                     ids += [key] * len(at)
                     places += at.tolist()
+                    sizes += [length] * len(at)
                     windows.append(mixed)
                     values += [
                         [words[i].strip(SIGNS).decode("utf-8", "replace").lower() for i in range(a, a + length) if slots[i]] for a in at.tolist()
                     ]
             hashed = np.concatenate([*windows, np.zeros(0, np.uint64)]).view(np.int64)
-            columns = [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(hashed), pa.array(values, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "window", "slots"])
+            numbers = [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(sizes, pa.int32()), pa.array(hashed)]
+            yield pa.RecordBatch.from_arrays([*numbers, pa.array(values, pa.list_(pa.string()))], ["id", "at", "length", "window", "slots"])
 
-    return texts.mapInArrow(run, "id long, at long, window long, slots array<string>")
+    return texts.mapInArrow(run, "id long, at long, length int, window long, slots array<string>")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -144,14 +145,15 @@ def find_passages(
         F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("binary").alias("text")
     )
     first = F.min(F.struct("id", "at", "slots")).alias("of")
-    owned = _windows(items, None, None).groupBy("window").agg(first).select(
-        "window", F.col("of.id").alias("item_id"), F.col("of.at").alias("item_at"), F.col("of.slots").alias("item_slots")
+    owned = _windows(items, None, None).groupBy("window", "length").agg(first).select(
+        "window", "length", F.col("of.id").alias("item_id"), F.col("of.at").alias("item_at"), F.col("of.slots").alias("item_slots")
     ).checkpoint()
     totals = owned.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")
     )
-    matches = _windows(texts, list(range(SHORTEST, WINDOW + 1)), _bitmap(owned)).join(owned, "window")
+    lengths = [row.length for row in owned.select("length").distinct().collect()]  # four at most
+    matches = _windows(texts, lengths or [WINDOW], _bitmap(owned)).join(owned, ["window", "length"])
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("found"))
     # One passage has at most as many windows as its item.
     passages = matches.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
