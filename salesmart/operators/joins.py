@@ -71,7 +71,7 @@ def skew_split_join(
     """Join ``left`` to ``right`` (unique on ``right_key``) with hot keys split off.
 
     Keys holding at least ``hot_share`` of ``left``'s rows are found with a
-    bounded Misra-Gries summary (at most 2 / hot_share candidates). Rows with
+    bounded top-k summary (at most 2 / hot_share candidates). Rows with
     those keys join a broadcast of the matching ``right`` rows, whose size is
     bounded by the candidate count since ``right`` is unique on the key; all
     other rows take the ordinary shuffle join. Nothing is dropped or sampled.

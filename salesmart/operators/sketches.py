@@ -1,73 +1,30 @@
-"""Bounded-memory frequency summaries.
-
-``heavy_hitters`` finds the values holding at least a given share of rows
-with a Misra-Gries summary of ``k`` counters: every partition summarises its
-rows in one pass (vectorised per Arrow batch), and the partition summaries
-are merged by summing counters per value (a distributed aggregate over at
-most ``k`` rows per partition) and subtracting the (k+1)-th largest sum.
-Each estimate undercounts by at most n / (k + 1) (Agarwal et al., 2012,
-"Mergeable Summaries"), and no value's count is ever overstated.
-"""
+"""Values that hold a given share of a column's rows, in one bounded-memory pass."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest and drop non-positive ones."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summarise(column: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            counted = values.dropna().value_counts()
-            summary = _reduce(summary.add(counted, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"value": summary.index.astype("int64"), "count": summary.values.astype("int64")})
-        # Each partition also reports its row count (value NULL) so n needs no second pass.
-        total = pd.DataFrame({"value": pd.array([None], dtype="Int64"), "count": [rows]})
-        yield pd.concat([out.astype({"value": "Int64"}), total], ignore_index=True)
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, column: str, min_share: float, max_error_share: float) -> DataFrame:
-    """Values of an integer column with share >= ``min_share``, estimated within ``max_error_share`` * n.
+    """Values with share >= ``min_share``, estimated within ``max_error_share`` * n by Spark's top-k summary.
 
     Returns ``value``, ``approx_count``, ``rows`` (n) and ``share``. Values whose
     true share is below ``min_share - max_error_share`` never appear.
     """
-    k = math.ceil(1.0 / max_error_share)
-    summaries = df.select(column).mapInPandas(_summarise(column, k), "value long, count long")
-    summaries = summaries.persist()
-    rows = summaries.where(F.col("value").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = summaries.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("count"))
-    # The (k+1)-th largest merged counter: a top-(k+1) over at most k rows per partition.
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(F.count(F.lit(1)), F.min("count")).first()
-    cut = int(top[1]) if top[0] > k else 0
-    threshold = (min_share - max_error_share) * rows
-    result = (
-        merged.select("value", (F.col("count") - F.lit(cut)).alias("approx_count"))
-        .where(F.col("approx_count") >= F.lit(threshold))
+    most = int(1 / (min_share - max_error_share)) + 1
+    tracked = max(10_000, int(8 / max_error_share))
+    summary = df.select(F.col(column).alias("value")).agg(
+        F.expr(f"approx_top_k(value, {most}, {tracked}) FILTER (WHERE value IS NOT NULL)").alias("top"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return (
+        summary.select("rows", F.explode("top").alias("top"))
         .select(
-            "value",
-            F.col("approx_count").cast("double").alias("approx_count"),
-            F.lit(rows).cast("long").alias("rows"),
-            (F.col("approx_count") / F.lit(rows)).alias("share"),
+            F.col("top.item").alias("value"),
+            F.col("top.count").cast("double").alias("approx_count"),
+            "rows",
+            (F.col("top.count") / F.col("rows")).alias("share"),
         )
+        .where(F.col("share") >= min_share - max_error_share)
     )
-    return result

@@ -5,7 +5,7 @@
 * Order-value quantiles per year: orders are summed per order number first
   (an exact, partially aggregated grouping), then ``percentile_approx`` keeps
   a Greenwald-Khanna summary per year.
-* Heavy products: a merged Misra-Gries summary (see ``operators.sketches``).
+* Heavy products: Spark's top-k summary (see ``operators.sketches``).
 """
 
 from __future__ import annotations

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.checks import ConstraintViolation
 from ..session import checkpoint_root
 from ..sources import readers, schemas, writers
 from ..sources.warehouse import Warehouse
@@ -190,7 +191,7 @@ def date_key_backfill(spark: SparkSession, sources_dir: str) -> DataFrame:
     wh.fork(origin_wh, result.manifest)
     try:
         load.backfill_date_keys(spark, wh.root)
-    except Exception as exc:  # the constraint refused the new keys; nothing was published
+    except ConstraintViolation as exc:  # the constraint refused the new keys; nothing was published
         log.warning("date key backfill refused: %s", exc)
     return wh.read("fact_sales")
 

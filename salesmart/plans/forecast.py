@@ -1,18 +1,18 @@
-"""Daily revenue forecast per product category for the quarter after the history.
+"""Daily revenue forecast per product category for the quarter after a given day.
 
 The fact is first reduced to one row per (category, day), so the model sees
 at most a few thousand rows per category whatever the fact's size. Each
-category is then fitted in its own task (``applyInPandas``) over every
-calendar day of its history (days without sales count as 0):
+category is then fitted in its own task (``applyInPandas``) over every day from
+its first sale to the given day; days without sales count as 0, so a category
+that stopped selling is forecast near 0:
 
-* level: mean daily revenue over the trailing 365 days;
-* weekday profile: each weekday's mean over the same days, relative to the level;
-* growth: trailing-year revenue over the year before (clipped to 0.5..2),
-  compounded from the middle of the trailing year to each forecast day.
+* level: mean daily revenue over the last 365 days;
+* weekday profile: each weekday's mean relative to the mean, over all years;
+* growth: the yearly factor that fits the revenue of all whole years best,
+  compounded from the middle of the last year to each forecast day.
 
 forecast(day) = level x profile(weekday) x growth ** years_since_mid_window.
-The forecast covers every day of the calendar quarter after the last day
-with sales. ``backtest`` measures it on a held-out quarter.
+``backtest`` measures it on a held-out quarter.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ FORECAST_SCHEMA = (
     "level double, growth_per_year double, history_days int"
 )
 WINDOW_DAYS = 365
-GROWTH_BOUNDS = (0.5, 2.0)
+#: The last day of the report's standard period.
+AS_OF = dt.date(2014, 12, 31)
 
 
 def daily_category_revenue(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -55,19 +56,19 @@ def next_quarter(last_day: dt.date) -> tuple[dt.date, dt.date]:
     return start, dt.date(end_year, end_month, 1) - dt.timedelta(days=1)
 
 
-def fit_and_forecast(history: pd.DataFrame, start: dt.date, end: dt.date) -> pd.DataFrame:
-    """Fit one category's daily series (level, weekday profile, growth) and forecast start..end."""
+def fit_and_forecast(history: pd.DataFrame, as_of: dt.date, start: dt.date, end: dt.date) -> pd.DataFrame:
+    """Fit one category's daily series up to ``as_of`` (level, weekday profile, growth) and forecast start..end."""
     category = history["product_category"].iloc[0]
     series = history.set_index(pd.to_datetime(history["order_date"]))["revenue"].astype(float).sort_index()
-    full = pd.date_range(series.index.min(), series.index.max(), freq="D")
+    full = pd.date_range(series.index.min(), pd.Timestamp(as_of), freq="D")
     series = series.reindex(full, fill_value=0.0)
     recent = series.iloc[-WINDOW_DAYS:]
-    before = series.iloc[-2 * WINDOW_DAYS : -WINDOW_DAYS]
     level = float(recent.mean())
-    profile = recent.groupby(recent.index.dayofweek).mean() / level if level > 0 else pd.Series(dtype=float)
-    growth = 1.0
-    if len(before) == WINDOW_DAYS and before.sum() > 0:
-        growth = float(np.clip(recent.sum() / before.sum(), *GROWTH_BOUNDS))
+    profile = series.groupby(series.index.dayofweek).mean() / series.mean() if level > 0 else pd.Series(dtype=float)
+    whole_years = len(series) // WINDOW_DAYS
+    totals = series.iloc[len(series) - whole_years * WINDOW_DAYS :].to_numpy().reshape(whole_years, WINDOW_DAYS).sum(axis=1)
+    sold = np.flatnonzero(totals > 0)
+    growth = float(np.exp(np.polyfit(sold, np.log(totals[sold]), 1)[0])) if len(sold) > 1 else 1.0
     middle = recent.index[0] + (recent.index[-1] - recent.index[0]) / 2
     horizon = pd.date_range(pd.Timestamp(start), pd.Timestamp(end), freq="D")
     years = ((horizon - middle).days.to_numpy(dtype=float)) / 365.0
@@ -84,16 +85,12 @@ def fit_and_forecast(history: pd.DataFrame, start: dt.date, end: dt.date) -> pd.
     )
 
 
-def daily_sales_forecast(fact: DataFrame, dim_product: DataFrame, last_day: dt.date | None = None) -> DataFrame:
-    daily = daily_category_revenue(fact, dim_product)
-    if last_day is None:
-        last_day = daily.agg(F.max("order_date")).first()[0]
-    if last_day is None:
-        return fact.sparkSession.createDataFrame([], FORECAST_SCHEMA)
-    start, end = next_quarter(last_day)
-    history = daily.where(F.col("order_date") <= F.lit(last_day))
+def daily_sales_forecast(fact: DataFrame, dim_product: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Forecast the calendar quarter after the one that holds ``as_of``; later lines have no say."""
+    start, end = next_quarter(as_of)
+    history = daily_category_revenue(fact.where(F.col("order_date") <= F.lit(as_of)), dim_product)
     return history.groupBy("product_category").applyInPandas(
-        lambda pdf: fit_and_forecast(pdf, start, end), FORECAST_SCHEMA
+        lambda pdf: fit_and_forecast(pdf, as_of, start, end), FORECAST_SCHEMA
     )
 
 

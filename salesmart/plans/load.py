@@ -339,7 +339,7 @@ def _merge_stage(
 def _publish_merge(wh, staged, run_id, tables, counts, outputs, fail_at) -> LoadResult:
     _stop(fail_at, "before_stage_clear")
     published = wh.commit(staged, tables=tables, stage=None, log_entry={"run": run_id, "event": "merged", **counts})
-    log.info("[MERGE COMPLETE] %d rows total (%d inserted, %d updated)", counts["total"], counts["inserted"], counts["updated"])
+    log.info("merge published run=%s inserted=%d updated=%d total=%d", run_id, counts["inserted"], counts["updated"], counts["total"])
     return LoadResult(run_id, published, counts, outputs)
 
 
@@ -434,13 +434,14 @@ def full_load(
     run_id = new_run_id()
     out = wh.run_folder(run_id)
     now = now or dimensions.utc_now()
-    base = _empty_stage(wh, wh.manifest(), run_id)
+    base = wh.manifest()
     tables: dict[str, str] = {}
     outputs: dict[str, str] = {}
 
-    existing_customers = (
-        wh.read("dim_customer", base) if "dim_customer" in base.tables else readers.customer_dim(spark, sources_dir)
-    )
+    # A warehouse that was only created has an empty dimension; earlier keys then still come from the sources.
+    existing_customers = wh.read("dim_customer", base) if "dim_customer" in base.tables else None
+    if existing_customers is None or existing_customers.isEmpty():
+        existing_customers = readers.customer_dim(spark, sources_dir)
 
     def customer_dimension():
         loaded = dimensions.load_customer_dimension(existing_customers, readers.source_customers(spark, sources_dir), now)
@@ -473,6 +474,7 @@ def full_load(
     try:
         if on_error == "fail":
             refuse_bad_lines(routed, dim_date)
+        base = _empty_stage(wh, base, run_id)  # only now: a refused load leaves the stage as it was
         outputs.update(_write_route_outputs(routed, out, release=flagged))
         staged = _stage(wh, base, run_id, routed)
     finally:

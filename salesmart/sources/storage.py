@@ -7,6 +7,9 @@ writers use these, and they only ever remove folders the same run created.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -30,22 +33,34 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create ``path`` holding ``text``; returns False if it already exists.
+    """Publish ``path`` holding ``text``, whole or not at all; returns False if it already exists.
 
-    Creation without overwrite is the atomic step of the warehouse commit: two
-    writers racing for the same manifest version cannot both win.
+    The text is written under another name first and then renamed without
+    overwriting, the atomic step of the warehouse commit: a stop in between leaves
+    no half-written file under ``path``, and of two writers racing for the same
+    manifest version one wins. Any other failure is raised.
     """
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         return False
-    try:
-        out = fs.create(jpath, False)
-    except Exception:  # another writer created it first
-        return False
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    keep = gateway.new_array(rename, 1)
+    keep[0] = rename.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(draft, fs.makeQualified(jpath), keep)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
     return True
 
 

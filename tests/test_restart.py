@@ -4,7 +4,8 @@ import pytest
 
 from compare import normalise
 from salesmart.plans import load
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources import storage
+from salesmart.sources.warehouse import Warehouse, create_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,31 @@ def test_strict_policy_publishes_nothing(spark, data_root, tmp_path):
     assert wh.read("fact_sales").count() == 0
 
 
+def test_refused_load_leaves_a_leftover_stage_alone(spark, data_root, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "leftover"))
+    with pytest.raises(load.StopRequested):
+        load.full_load(spark, f"{data_root}/sf0.001", wh.root, fail_at="after_stage")
+    before = wh.manifest()
+    with pytest.raises(load.LoadRefused):
+        load.full_load(spark, f"{data_root}/sf0.001", wh.root, on_error="fail")
+    assert wh.manifest() == before and wh.read_stage().count() > 0
+
+
+def test_first_load_after_creating_the_warehouse_keeps_customer_keys(spark, data_root, tmp_path):
+    sources = f"{data_root}/sf0.001"
+    wh = create_warehouse(spark, str(tmp_path / "created"))
+    load.full_load(spark, sources, wh.root)
+    earlier = spark.read.parquet(f"{sources}/customer_dim.parquet")
+    assert earlier.exceptAll(wh.read("dim_customer").select(earlier.columns)).count() == 0
+
+
+def test_files_are_published_whole_and_once(spark, tmp_path):
+    path = f"{tmp_path}/manifest/1.json"
+    assert storage.create_text(spark, path, "first") and not storage.create_text(spark, path, "second")
+    assert storage.read_text(spark, path) == "first"
+    assert storage.list_names(spark, f"{tmp_path}/manifest") == ["1.json"]
+
+
 def test_stage_retry_stages_each_line_once(spark, data_root, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "retry"))
     for _ in range(2):
