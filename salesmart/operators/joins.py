@@ -76,14 +76,33 @@ def skew_split_join(
     bounded by the candidate count since ``right`` is unique on the key; all
     other rows take the ordinary shuffle join. Nothing is dropped or sampled.
     """
-    hot = [r.value for r in sketches.heavy_hitters(left.select(left_key), left_key, hot_share, hot_share / 2).collect()]
-    if not hot:
-        return left.join(right, left[left_key] == right[right_key], how)
-    is_hot = F.col(left_key).isin(hot)
-    right_hot = F.broadcast(right.where(F.col(right_key).isin(hot)))
-    right_cold = right.where(~F.col(right_key).isin(hot))
-    hot_part = left.where(is_hot).join(right_hot, F.col(left_key) == right_hot[right_key], how)
-    cold_part = left.where(~is_hot | F.col(left_key).isNull()).join(
-        right_cold, F.col(left_key) == right_cold[right_key], how
-    )
-    return hot_part.unionByName(cold_part)
+    known = left.where(F.col(left_key).isNotNull())
+    hot = [r.value for r in sketches.heavy_hitters(known.select(left_key), left_key, hot_share, hot_share / 2).collect()]
+    is_hot, right_is_hot = F.col(left_key).isin(hot), F.col(right_key).isin(hot)
+    joined = known.where(~is_hot).join(right.where(~right_is_hot), F.col(left_key) == F.col(right_key), how)
+    if hot:
+        joined = joined.unionByName(
+            known.where(is_hot).join(F.broadcast(right.where(right_is_hot)), F.col(left_key) == F.col(right_key), how)
+        )
+    if how == "left":  # a NULL key matches nothing, so these rows need no shuffle
+        joined = joined.unionByName(left.where(F.col(left_key).isNull()), allowMissingColumns=True)
+    return joined
+
+
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str = "left",
+    budget: int = BROADCAST_BUDGET,
+    right_rows: int | None = None,
+) -> DataFrame:
+    """Join to a side that is unique on its key, so that no key of ``left`` fills a single task.
+
+    ``right`` is broadcast if its measured size fits the budget; otherwise the join
+    shuffles, with hot keys split off. ``how`` is left, inner or left_semi.
+    """
+    if fits_broadcast(right, budget, right_rows):
+        return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), how)
+    return skew_split_join(left, right, left_key, right_key, how)

@@ -41,7 +41,4 @@ def lookup(
     keys = key_map(dim, dim_id_col, key_col).select(
         F.col(dim_id_col).alias("_lookup_id"), F.col(key_col).alias(out_col)
     )
-    if joins.fits_broadcast(keys, budget, rows=dim_rows):
-        return df.join(F.broadcast(keys), df[id_col] == keys["_lookup_id"], "left").drop("_lookup_id")
-    # Too large to broadcast: shuffle, with hot ids (e.g. one wholesale customer) split off.
-    return joins.skew_split_join(df, keys, id_col, "_lookup_id", "left").drop("_lookup_id")
+    return joins.spread_join(df, keys, id_col, "_lookup_id", "left", budget, dim_rows).drop("_lookup_id")

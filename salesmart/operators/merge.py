@@ -6,9 +6,10 @@ A tracked column compares with NULL replaced by its sentinel, so NULL and the
 sentinel count as equal (a price going from NULL to 0 alone is no change); a
 column tracked with sentinel ``None`` compares NULL-safely instead.
 
-When the source is provably small it is broadcast and the target is only
-streamed, so the change test does not shuffle the (large) target at all;
-otherwise both sides are shuffled on the key once.
+When the source is provably small, its keys are broadcast first, so only target
+rows that the source names are shuffled to the change test; otherwise both
+sides are shuffled on the key once. Callers pass only the part of the target
+that the source can touch.
 
 ``apply_changes`` keeps every target row whose key the change set does not
 touch and adds the changed rows; nothing is ever deleted.
@@ -55,10 +56,9 @@ def classify_changes(
         F.col(key).alias("_t_id"),
         *[F.col(c).alias(f"_t_{c}") for c in dict.fromkeys([*tracked, *carried])],
     )
-    if source_rows is not None and joins.fits_broadcast(source, budget, rows=source_rows):
-        joined = t.join(F.broadcast(source), t["_t_id"] == source[key], "right")
-    else:
-        joined = source.join(t, source[key] == t["_t_id"], "left")
+    if source_rows is not None and joins.fits_broadcast(source.select(key), budget, rows=source_rows):
+        t = t.join(F.broadcast(source.select(key)), F.col("_t_id") == F.col(key), "left_semi")
+    joined = source.join(t, source[key] == t["_t_id"], "left")
     changed = reduce(
         lambda a, b: a | b,
         [differs(F.col(f"_t_{c}"), F.col(c), sentinel) for c, sentinel in tracked.items()],
@@ -75,12 +75,16 @@ def apply_changes(
     changed_count: int | None = None,
     budget: int = joins.BROADCAST_BUDGET,
 ) -> DataFrame:
-    """Target rows not touched by the change set, plus the changed rows (same layout)."""
+    """Target rows not touched by the change set, plus the changed rows (same layout).
+
+    Every partition of the result covers a narrow span of keys if the target's do.
+    """
     touched = changed_rows.select(F.col(key).alias("_c_id"))
+    changed = changed_rows.select(*target.columns).repartitionByRange(key)
     if changed_count is not None and joins.fits_broadcast(touched, budget, rows=changed_count):
-        touched = F.broadcast(touched)
+        return target.join(F.broadcast(touched), target[key] == touched["_c_id"], "left_anti").unionByName(changed)
     kept = target.join(touched, target[key] == touched["_c_id"], "left_anti")
-    return kept.unionByName(changed_rows.select(*target.columns))
+    return kept.repartitionByRange(key).unionByName(changed)
 
 
 def change_counts(changes: DataFrame) -> dict[str, int]:

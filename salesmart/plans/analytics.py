@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators import joins
+from .profiling import canonical_order_number
 
 
 def _with_calendar(fact: DataFrame, dim_date: DataFrame, *columns: str) -> DataFrame:
@@ -144,3 +145,36 @@ def daily_sales_running_total(fact: DataFrame) -> DataFrame:
         "daily_revenue",
         F.sum("daily_revenue").over(ytd).cast("decimal(38,4)").alias("year_to_date"),
     ).orderBy("order_date")
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """For each pair of products sold in one order: how often, and how much more often than chance.
+
+    Orders match by their number without surrounding white space and letter case.
+    Lines are first reduced to one row per order and product, so a pair counts
+    once per order; the number of pairs is bounded by the catalogue, not by the lines.
+    """
+    number = canonical_order_number(F.col("sales_order_number"))
+    baskets = fact.select(number.alias("order"), "product_key").where("order != '' AND product_key IS NOT NULL").distinct()
+    orders = fact.select(number.alias("order")).where("order != ''").agg(F.count_distinct("order").alias("orders"))
+    sold = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("sold"))
+    pairs = (
+        baskets.select("order", F.col("product_key").alias("product_a"))
+        .join(baskets.select("order", F.col("product_key").alias("product_b")), "order")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    return (
+        pairs.join(sold.select(F.col("product_key").alias("product_a"), F.col("sold").alias("orders_a")), "product_a")
+        .join(sold.select(F.col("product_key").alias("product_b"), F.col("sold").alias("orders_b")), "product_b")
+        .join(F.broadcast(orders))
+        .select(
+            "product_a",
+            "product_b",
+            "orders_together",
+            "orders_a",
+            "orders_b",
+            (F.col("orders_together").cast("double") * F.col("orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )

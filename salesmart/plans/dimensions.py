@@ -100,3 +100,19 @@ def load_product_dimension(existing: DataFrame, source_products: DataFrame, now:
         schemas.PRODUCT_TEXT_LIMITS,
         now,
     )
+
+
+def repaired_customers(dim_customer: DataFrame, source_customers: DataFrame) -> DataFrame:
+    """One row per customer id, under its smallest key, with the source's present values.
+
+    A customer that the source lacks, or whose text there is too long, keeps the values it has.
+    """
+    columns = schemas.DIM_CUSTOMER.fieldNames()
+    kept = dim_customer.groupBy("customer_id").agg(F.min_by(F.struct(*columns), "customer_key").alias("_row")).select("_row.*")
+    texts = list(schemas.CUSTOMER_TEXT_LIMITS)
+    source = source_customers.where(~text.any_too_long(schemas.CUSTOMER_TEXT_LIMITS)).select(
+        "customer_id", F.struct(*texts).alias("_source")
+    )
+    joined = kept.join(source, "customer_id", "left")
+    current = {c: F.when(F.col("_source").isNull(), F.col(c)).otherwise(F.col(f"_source.{c}")) for c in texts}
+    return joined.withColumns(current).select(*columns)

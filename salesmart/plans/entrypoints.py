@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from ..operators.checks import ConstraintViolation
 from ..session import checkpoint_root
-from ..sources import readers, schemas, writers
+from ..sources import readers, schemas, storage, writers
 from ..sources.warehouse import Warehouse
-from . import analytics, approx, calendar, extract, forecast, identity, load, profiling, quality, reports
+from . import analytics, approx, calendar, extract, forecast, identity, load, profiling, quality, reconcile, reorder, reports
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +43,12 @@ class WarehouseState:
 
 
 def scenario_root(spark: SparkSession, sources_dir: str, scenario: str) -> str:
-    """Folder of one warehouse scenario for a sources folder, under the session's checkpoint folder."""
+    """Folder of one warehouse scenario for a sources folder, under the session's checkpoint folder.
+
+    It changes with the source files, so a remembered warehouse never outlives them.
+    """
     folder = sources_dir.rstrip("/")
-    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1(f"{folder} {storage.file_states(spark, folder)}".encode("utf-8")).hexdigest()[:10]
     return f"{checkpoint_root(spark)}/salesmart-{_PROCESS}/{folder.split('/')[-1]}-{digest}/{scenario}"
 
 
@@ -196,6 +199,35 @@ def date_key_backfill(spark: SparkSession, sources_dir: str) -> DataFrame:
     return wh.read("fact_sales")
 
 
+def customer_dimension_repair(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """The customer dimension with one current row per customer id, its sales moved to the kept keys."""
+    wh = _forked(spark, sources_dir, "repair", merged_state(spark, sources_dir), after_merge=True)
+    load.repair_customers(spark, sources_dir, wh.root)
+    return wh.read("dim_customer")
+
+
+def revenue_restatement(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Revenue per order month before and after the update merge, with the difference split by cause."""
+    state = merged_state(spark, sources_dir)
+    wh = state.warehouse(spark)
+    return reconcile.revenue_restatement(wh.read("fact_sales", state.full.manifest), wh.read("fact_sales", state.merged.manifest))
+
+
+def source_to_fact_reconciliation(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Every source line and its revenue: loaded, outdated or missing in the fact, with the reason."""
+    t = _tables(spark, sources_dir)
+    return reconcile.source_to_fact_reconciliation(
+        readers.order_lines(spark, sources_dir),
+        readers.order_headers(spark, sources_dir),
+        readers.source_customers(spark, sources_dir),
+        readers.order_line_updates(spark, sources_dir),
+        t["fact_sales"],
+        t["dim_customer"],
+        t["dim_product"],
+        t["dim_date"],
+    )
+
+
 def fact_sales_rerun(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Second run of the same update merge: its summary (all zero when idempotent)."""
     origin = merged_state(spark, sources_dir)
@@ -366,6 +398,11 @@ def sales_over_time(spark: SparkSession, sources_dir: str) -> DataFrame:
     return reports.sales_over_time(_report(spark, sources_dir)[1])
 
 
+def report_by_month(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Report revenue, units and orders per year and month."""
+    return reports.report_by_month(_report(spark, sources_dir)[1])
+
+
 def sales_by_category(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Report sales per product category (the category chart)."""
     return reports.sales_by_category(_report(spark, sources_dir)[1])
@@ -447,6 +484,11 @@ def products_without_sales(spark: SparkSession, sources_dir: str) -> DataFrame:
     return analytics.products_without_sales(t["fact_sales"], t["dim_product"])
 
 
+def products_bought_together(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Pairs of products sold in one order: how often, and how much more often than chance."""
+    return analytics.products_bought_together(_tables(spark, sources_dir)["fact_sales"])
+
+
 def daily_sales_running_total(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Daily revenue with its running total within each year."""
     return analytics.daily_sales_running_total(_tables(spark, sources_dir)["fact_sales"])
@@ -506,7 +548,7 @@ def approx_order_value_quantiles(spark: SparkSession, sources_dir: str) -> DataF
 
 
 def approx_heavy_products(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Products in at least 2% of fact lines, with approximate line counts (Misra-Gries)."""
+    """Products in at least 2% of fact lines, with approximate line counts."""
     return approx.approx_heavy_products(_tables(spark, sources_dir)["fact_sales"])
 
 
@@ -516,8 +558,13 @@ def customer_identity_clusters(spark: SparkSession, sources_dir: str) -> DataFra
     return identity.customer_identity_clusters(readers.source_customers(spark, sources_dir))
 
 
+def customer_reorder_prediction(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Probability that each customer buys again in the quarter after 2014-09-30."""
+    return reorder.customer_reorder_prediction(_tables(spark, sources_dir)["fact_sales"])
+
+
 def daily_sales_forecast(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Daily revenue forecast per category for the quarter after the fact's last sales day."""
+    """Daily revenue forecast per category for the first quarter of 2015."""
     t = _tables(spark, sources_dir)
     return forecast.daily_sales_forecast(t["fact_sales"], t["dim_product"])
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates, money
+from ..operators import joins
 from ..sources import schemas
 
 EXTRACT_COLUMNS = [f.name for f in schemas.EXTRACT.fields]
@@ -33,8 +34,8 @@ def distinct_headers(order_headers: DataFrame) -> DataFrame:
 
 def sales_extract(order_lines: DataFrame, order_headers: DataFrame, source_customers: DataFrame) -> DataFrame:
     """One row per surviving order line, values copied as they are."""
-    known = source_customers.select("customer_id")
-    headers = distinct_headers(order_headers).join(known, "customer_id", "left_semi")
+    known = source_customers.select(F.col("customer_id").alias("_known_id"))
+    headers = joins.spread_join(distinct_headers(order_headers), known, "customer_id", "_known_id", "left_semi")
     joined = distinct_lines(order_lines).join(headers, "sales_order_id", "inner")
     return joined.select(
         "sales_order_detail_id",

@@ -24,7 +24,6 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +31,8 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, money, text
 from ..operators import checks, joins, keys, lookup, merge
-from ..sources import readers, schemas, storage, writers
-from ..sources.warehouse import Manifest, Warehouse, new_run_id
+from ..sources import readers, schemas, writers
+from ..sources.warehouse import WHOLE, Manifest, Warehouse, id_range, new_run_id
 from . import calendar, dimensions, extract
 
 log = logging.getLogger(__name__)
@@ -252,20 +251,13 @@ def _merge_stage(
 ) -> LoadResult:
     """Merge the committed stage into the published fact and publish both changes at once.
 
-    Three plans, by what the data allows:
-
-    * first load (no fact yet): every line is an insert, keys are numbered directly;
-    * small stage (fits the broadcast budget): the change test broadcasts the stage
-      and streams the fact, and untouched fact rows are kept by a broadcast
-      anti-join, so the fact is never shuffled;
-    * large stage: new line ids are found by an anti-join on the id column only and
-      numbered, then one full outer join of fact and stage produces the new fact
-      directly, so the fact is shuffled once.
+    The stage meets only the fact's id ranges that it falls into. Of those, only
+    the ranges in which a line changed are written anew; all others keep their files.
     """
     spark = wh.spark
     out = wh.run_folder(run_id)
     stage = wh.read_stage(staged)
-    target = wh.read("fact_sales", staged)
+    published = wh.parts("fact_sales", staged)
     if track_date_key:
         checked = with_calendar_check(stage, dim_date)
         outputs["date_rejects"] = f"{out}/date_rejects"
@@ -283,36 +275,32 @@ def _merge_stage(
         tracked = TRACKED_WITHOUT_DATE_KEY
 
     outputs["changes"] = f"{out}/changes"
-    first_load = "fact_sales" not in staged.tables
-    if not first_load and not joins.fits_broadcast(mergeable, budget, rows=stage_count):
-        rel, counts, changed_rows = _merge_shuffled(wh, run_id, target, mergeable, tracked, track_date_key, outputs)
-        tables = dict(extra_tables)
-        if rel is not None:
-            _stop(fail_at, "during_fact_write")
-            _verify_fact(changed_rows, dim_date, track_date_key)
-            tables["fact_sales"] = rel
-        return _publish_merge(wh, staged, run_id, tables, counts, outputs, fail_at)
-
-    if first_load:
-        # Every staged line is an insert, so the change test and a second full
-        # copy of the lines are skipped.
+    touched = _parts_of(published, mergeable)
+    if touched:
+        changes = merge.classify_changes(
+            mergeable,
+            wh.read_parts("fact_sales", touched),
+            KEY,
+            tracked,
+            carry=["fact_sales_key", "date_key"],
+            source_rows=stage_count,
+            budget=budget,
+        )
+        writers.write_table(changes, outputs["changes"])
+        changes = spark.read.parquet(outputs["changes"])
+        counts = merge.change_counts(changes)
+    else:
+        # No published line shares a range with the stage, so every line is an insert and need not be copied.
         changes = mergeable.withColumn("action", F.lit(merge.INSERT)).withColumn(
             "_t_fact_sales_key", F.lit(None).cast("long")
         ).withColumn("_t_date_key", F.lit(None).cast("int"))
         writers.write_table(changes.select(KEY, "action"), outputs["changes"])
         inserted = spark.read.parquet(outputs["changes"]).count()
         counts = {"inserted": inserted, "updated": 0, "total": inserted}
-    else:
-        changes = merge.classify_changes(
-            mergeable, target, KEY, tracked, carry=["fact_sales_key", "date_key"], source_rows=stage_count, budget=budget
-        )
-        writers.write_table(changes, outputs["changes"])
-        changes = spark.read.parquet(outputs["changes"])
-        counts = merge.change_counts(changes)
 
     tables = dict(extra_tables)
-    if counts["total"] or first_load:
-        start = keys.max_key(target, "fact_sales_key")
+    if counts["total"]:
+        start = keys.max_key(wh.read("fact_sales", staged), "fact_sales_key")
         inserts = keys.assign_keys(
             changes.where(F.col("action") == merge.INSERT), KEY, "fact_sales_key", start=start, rows=counts["inserted"]
         )
@@ -326,87 +314,39 @@ def _merge_stage(
             *[c for c in schemas.FACT_SALES.fieldNames() if c != "sales_amount"],
             money.line_amount().alias("sales_amount"),
         )
-        new_fact = merge.apply_changes(target, changed_rows, KEY, changed_count=counts["total"], budget=budget)
-        rel, path = wh.new_location("fact_sales", run_id)
-        writers.write_table(new_fact.sortWithinPartitions("order_date"), path)
+        replaced = _parts_of(touched, changes) if touched else {}
+        new_rows = changed_rows
+        if replaced:
+            new_rows = merge.apply_changes(
+                wh.read_parts("fact_sales", replaced), changed_rows, KEY, changed_count=counts["total"], budget=budget
+            )
+        written = wh.write_ranges("fact_sales", run_id, new_rows, KEY, "order_date")
         _stop(fail_at, "during_fact_write")
-        written = spark.read.schema(schemas.FACT_SALES).parquet(path)
-        _verify_fact(written if first_load else changed_rows, dim_date, track_date_key)
-        tables["fact_sales"] = rel
+        _verify_fact(
+            changed_rows if replaced else wh.read_parts("fact_sales", {r: wh.resolve(rel) for r, rel in written.items()}),
+            dim_date,
+            track_date_key,
+        )
+        tables["fact_sales"] = wh.replace_parts("fact_sales", staged, replaced, written)
+    elif not published:
+        tables["fact_sales"] = {}
     return _publish_merge(wh, staged, run_id, tables, counts, outputs, fail_at)
 
 
+def _parts_of(parts: dict[str, str], lines: DataFrame) -> dict[str, str]:
+    """The stored parts that may hold any of the lines (at most one driver row per id range)."""
+    if not parts:
+        return {}
+    ranges = {row[0] for row in lines.select(id_range(KEY)).distinct().collect()}
+    return {r: at for r, at in parts.items() if r in ranges or r == WHOLE}
+
+
 def _publish_merge(wh, staged, run_id, tables, counts, outputs, fail_at) -> LoadResult:
     _stop(fail_at, "before_stage_clear")
     published = wh.commit(staged, tables=tables, stage=None, log_entry={"run": run_id, "event": "merged", **counts})
-    log.info("merge published run=%s inserted=%d updated=%d total=%d", run_id, counts["inserted"], counts["updated"], counts["total"])
     return LoadResult(run_id, published, counts, outputs)
 
 
-MERGE_ACTION = "merge_action"
-
-
-def _merge_shuffled(wh, run_id, target, mergeable, tracked, track_date_key, outputs):
-    """Large-stage merge: one full outer join writes the new fact with a ``merge_action`` audit column.
-
-    Returns the new fact's location (None when nothing changed), the counts and
-    the changed rows. The audit column is not part of the fact's declared
-    schema, so readers never see it; the change log is read from it.
-    """
-    spark = wh.spark
-    out = wh.run_folder(run_id)
-    new_ids = mergeable.select(KEY).join(target.select(KEY), KEY, "left_anti")
-    numbered = keys.assign_keys(new_ids, KEY, "_new_key", start=keys.max_key(target, "fact_sales_key"))
-    writers.write_table(numbered, f"{out}/new_keys")
-    source = mergeable.join(spark.read.parquet(f"{out}/new_keys"), KEY, "left")
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in source.columns])
-    joined = target.join(s, target[KEY] == s[f"_s_{KEY}"], "full_outer")
-    changed = reduce(
-        lambda a, b: a | b, [merge.differs(target[c], s[f"_s_{c}"], sentinel) for c, sentinel in tracked.items()]
-    )
-    action = (
-        F.when(target[KEY].isNull(), F.lit(merge.INSERT))
-        .when(s[f"_s_{KEY}"].isNotNull() & changed, F.lit(merge.UPDATE))
-    )
-    joined = joined.withColumn(MERGE_ACTION, action)
-    written_by_stage = F.col(MERGE_ACTION).isNotNull()
-
-    def pick(c: str):
-        return F.when(written_by_stage, s[f"_s_{c}"]).otherwise(target[c])
-
-    if track_date_key:
-        date_key = pick("date_key")
-    else:
-        date_key = F.when(F.col(MERGE_ACTION) == merge.INSERT, F.lit(None).cast("int")).otherwise(target["date_key"])
-    new_fact = joined.select(
-        F.when(F.col(MERGE_ACTION) == merge.INSERT, s["_s__new_key"]).otherwise(target["fact_sales_key"]).alias(
-            "fact_sales_key"
-        ),
-        F.coalesce(target[KEY], s[f"_s_{KEY}"]).alias(KEY),
-        pick("sales_order_number").alias("sales_order_number"),
-        pick("order_date").alias("order_date"),
-        date_key.alias("date_key"),
-        pick("customer_key").alias("customer_key"),
-        pick("product_key").alias("product_key"),
-        pick("order_qty").alias("order_qty"),
-        pick("unit_price").alias("unit_price"),
-        F.when(written_by_stage, money.line_amount(s["_s_order_qty"], s["_s_unit_price"]))
-        .otherwise(target["sales_amount"])
-        .alias("sales_amount"),
-        F.col(MERGE_ACTION),
-    )
-    rel, path = wh.new_location("fact_sales", run_id)
-    writers.write_table(new_fact.sortWithinPartitions("order_date"), path)
-    written = spark.read.parquet(path)
-    changed_rows = written.where(F.col(MERGE_ACTION).isNotNull())
-    writers.write_table(changed_rows.select(KEY, F.col(MERGE_ACTION).alias("action")), outputs["changes"])
-    counts = merge.change_counts(spark.read.parquet(outputs["changes"]))
-    if counts["total"] == 0:
-        storage.delete_own(spark, path)  # this run's own unpublished copy of an unchanged fact
-        return None, counts, None
-    return rel, counts, changed_rows.select(*schemas.FACT_SALES.fieldNames())
-
-
 def _verify_fact(rows: DataFrame, dim_date: DataFrame, track_date_key: bool) -> None:
     """Refuse repeated or NULL identifiers and (when keys are written) unknown date keys, in one pass."""
     checks.enforce_constraints(
@@ -567,22 +507,58 @@ def backfill_date_keys(spark: SparkSession, root: str) -> LoadResult:
     wh = Warehouse(spark, root)
     run_id = new_run_id()
     base = wh.manifest()
-    fact = wh.read("fact_sales", base)
+    published = wh.parts("fact_sales", base)
     dim_date = wh.read("dim_date", base)
-    filled = fact.withColumn(
-        "date_key", F.coalesce(F.col("date_key"), dates.date_key("order_date"))
-    ).select(*schemas.FACT_SALES.fieldNames())
-    newly = fact.where(F.col("date_key").isNull() & F.col("order_date").isNotNull()).withColumn(
+    newly = wh.read("fact_sales", base).where(F.col("date_key").isNull() & F.col("order_date").isNotNull()).withColumn(
         "date_key", dates.date_key("order_date")
     )
     count = newly.count()
     if count == 0:
         return LoadResult(run_id, base, {"updated": 0}, {}, published=False)
     checks.enforce_foreign_key(newly, "date_key", dim_date, "date_key", "fact_sales")
-    rel, path = wh.new_location("fact_sales", run_id)
-    writers.write_table(filled, path)
-    published = wh.commit(base, tables={"fact_sales": rel}, log_entry={"run": run_id, "event": "date keys backfilled", "updated": count})
-    return LoadResult(run_id, published, {"updated": count}, {})
+    replaced = _parts_of(published, newly)
+    filled = wh.read_parts("fact_sales", replaced).withColumn(
+        "date_key", F.coalesce(F.col("date_key"), dates.date_key("order_date"))
+    )
+    written = wh.write_ranges("fact_sales", run_id, filled, KEY, "order_date")
+    fact = wh.replace_parts("fact_sales", base, replaced, written)
+    manifest = wh.commit(base, tables={"fact_sales": fact}, log_entry={"run": run_id, "event": "date keys backfilled", "updated": count})
+    return LoadResult(run_id, manifest, {"updated": count}, {})
+
+
+def repair_customers(spark: SparkSession, sources_dir: str, root: str) -> LoadResult:
+    """Bring the customer dimension to one current row per customer, and its sales to the kept keys.
+
+    Dimension and fact are published together; of the fact, only id ranges that
+    hold a removed key are written anew. A second run publishes nothing.
+    """
+    wh = Warehouse(spark, root)
+    run_id = new_run_id()
+    base = wh.manifest()
+    before = wh.read("dim_customer", base)
+    rel, path = wh.new_location("dim_customer", run_id)
+    writers.write_table(dimensions.repaired_customers(before, readers.source_customers(spark, sources_dir)), path)
+    repaired = spark.read.schema(schemas.DIM_CUSTOMER).parquet(path)
+    checks.enforce_constraints(
+        repaired, "dim_customer", unique=["customer_key", "customer_id"], not_null=["customer_key", "customer_id"]
+    )
+    if before.exceptAll(repaired).isEmpty():
+        return LoadResult(run_id, base, {"moved": 0}, {}, published=False)
+    kept = repaired.select("customer_id", F.col("customer_key").alias("_kept_key"))
+    moves = before.join(kept, "customer_id").where("customer_key != _kept_key").select(
+        F.col("customer_key").alias("_removed_key"), "_kept_key"
+    )
+    fact = joins.spread_join(wh.read("fact_sales", base), moves, "customer_key", "_removed_key", "inner")
+    moved = fact.count()
+    tables = {"dim_customer": rel}
+    if moved:
+        replaced = _parts_of(wh.parts("fact_sales", base), fact)
+        rows = joins.spread_join(wh.read_parts("fact_sales", replaced), moves, "customer_key", "_removed_key", "left")
+        rows = rows.withColumn("customer_key", F.coalesce("_kept_key", "customer_key")).select(*schemas.FACT_SALES.fieldNames())
+        written = wh.write_ranges("fact_sales", run_id, rows, KEY, "order_date")
+        tables["fact_sales"] = wh.replace_parts("fact_sales", base, replaced, written)
+    manifest = wh.commit(base, tables=tables, log_entry={"run": run_id, "event": "customers repaired", "moved": moved})
+    return LoadResult(run_id, manifest, {"moved": moved}, {})
 
 
 def merge_change_log(spark: SparkSession, result: LoadResult) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates
+from ..operators import joins
 
 DEFAULT_START = dt.date(2011, 1, 1)
 DEFAULT_END = dt.date(2014, 12, 31)
@@ -93,9 +94,10 @@ def report_base(
     """The filtered, unsorted line-level base that every report output derives from."""
     lines = filter_date_range(fact, params.start_date, params.end_date)
     lines = filter_customer(lines, params.customer_key)
-    joined = lines.join(dim_customer.select("customer_key", "full_name"), "customer_key").join(
-        dim_product.select("product_key", "product_category"), "product_key"
-    )
+    customers = dim_customer.select(F.col("customer_key").alias("_customer"), "full_name")
+    products = dim_product.select(F.col("product_key").alias("_product"), "product_category")
+    joined = joins.spread_join(lines, customers, "customer_key", "_customer", "inner")
+    joined = joins.spread_join(joined, products, "product_key", "_product", "inner")
     joined = filter_category(joined, params.category)
     return joined.select(
         "source_sales_order_detail_id",
@@ -120,6 +122,15 @@ def sales_over_time(base: DataFrame) -> DataFrame:
     return base.groupBy("order_date").agg(F.sum("sales_amount").alias("total_sales")).orderBy("order_date")
 
 
+def report_by_month(base: DataFrame) -> DataFrame:
+    """The sales-over-time chart at month grain; lines without a date form a row without year and month."""
+    return base.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.sum("sales_amount").alias("revenue"),
+        F.sum("order_qty").cast("long").alias("units"),
+        F.count_distinct("sales_order_number").alias("orders"),
+    )
+
+
 def sales_by_category(base: DataFrame) -> DataFrame:
     return base.groupBy("product_category").agg(F.sum("sales_amount").alias("total_sales")).orderBy(
         "product_category"
@@ -206,24 +217,32 @@ def report_parameter_cascade(
 ) -> DataFrame:
     """One summary row per served dataset of a report run: its rows and its revenue.
 
-    The chart totals and the headline revenue come from the same base, so the
-    revenue column agrees across ``overview``, ``over_time``, ``by_category``
-    and ``kpis``.
+    The charts, shares and headline figures are summed up from one pass over the
+    filtered base, by day and category, so their revenue agrees.
     """
-    run = run_report(fact, dim_customer, dim_product, params)
-    rows = [
-        ("customers", run.customers.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("decimal(29,4)").alias("revenue"))),
-        ("categories", run.categories.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("decimal(29,4)").alias("revenue"))),
-        ("overview", run.overview.agg(F.count(F.lit(1)).alias("rows"), F.sum("sales_amount").alias("revenue"))),
-        ("over_time", run.over_time.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_sales").alias("revenue"))),
-        ("by_category", run.by_category.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_sales").alias("revenue"))),
-        ("kpis", run.kpis.select(F.lit(1).cast("long").alias("rows"), F.col("revenue").cast("decimal(29,4)"))),
-    ]
-    parts = [
-        frame.select(F.lit(name).alias("dataset"), F.col("rows").cast("long"), F.col("revenue").cast("decimal(38,4)"))
-        for name, frame in rows
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    base = report_base(fact, dim_customer, dim_product, params)
+    cells = base.groupBy("order_date", "product_category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue")
+    )
+    days, categories = F.count_distinct(F.struct("order_date")), F.count_distinct(F.struct("product_category"))
+    sizes = {
+        "overview": F.coalesce(F.sum("lines"), F.lit(0)),
+        "over_time": days,
+        "by_category": categories,
+        "share": categories,
+        "kpis": F.lit(1),
+    }
+    totals = cells.agg(
+        F.array(*[F.struct(F.lit(name).alias("dataset"), rows.cast("long").alias("rows")) for name, rows in sizes.items()]).alias("sizes"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+    )
+    served = totals.select(F.inline("sizes"), "revenue")
+    choices = {
+        "customers": customers_for_range(fact, dim_customer, params.start_date, params.end_date),
+        "categories": category_list(dim_product),
+    }
+    for name, choice in choices.items():
+        served = served.unionByName(
+            choice.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows"), allowMissingColumns=True
+        )
+    return served

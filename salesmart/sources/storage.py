@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and time of change of the direct children of ``path``."""
+    fs, jpath = _fs(spark, path)
+    return sorted((str(st.getPath().getName()), st.getLen(), st.getModificationTime()) for st in fs.listStatus(jpath))
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Publish ``path`` holding ``text``, whole or not at all; returns False if it already exists.
 

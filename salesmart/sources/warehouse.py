@@ -8,6 +8,9 @@ object stores with conditional writes, so a run publishes all of its tables
 together or nothing, and two concurrent runs cannot both publish on top of
 the same version. Readers always take the newest manifest.
 
+The fact is stored in ranges of line ids, each with its own version in the
+manifest, so a merge reads and rewrites only the ranges that it changes.
+
 The manifest also names the current stage batch. Emptying the stage means
 publishing a manifest without one, so a restarted run starts from an empty
 stage without deleting files another run wrote.
@@ -23,15 +26,26 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schemas, storage
 
 log = logging.getLogger(__name__)
 
 _MANIFEST_DIR = "_manifest"
+# Width of one range of line ids; ids are unique, so a range holds at most so many rows.
+RANGE_IDS = 16_777_216
+# Part name of a table version that is stored whole.
+WHOLE = ""
+_RANGE = "id_range"
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:")
 
 
+def id_range(key: str):
+    """Number of the range that a line id falls into, as text."""
+    return F.floor(F.col(key) / RANGE_IDS).cast("string")
+
+
 class ConcurrentCommit(RuntimeError):
     """Another run published a new warehouse version first."""
 
@@ -44,7 +58,7 @@ def new_run_id() -> str:
 @dataclass
 class Manifest:
     version: int = 0
-    tables: dict[str, str] = field(default_factory=dict)
+    tables: dict[str, str | dict[str, str]] = field(default_factory=dict)
     stage: str | None = None
     log: dict = field(default_factory=dict)
 
@@ -85,18 +99,33 @@ class Warehouse:
         """Tables of a forked warehouse may point at absolute locations of their origin."""
         return rel if rel.startswith("/") or _SCHEME.match(rel) else f"{self.root}/{rel}"
 
-    def location(self, table: str, manifest: Manifest | None = None) -> str | None:
-        m = manifest or self.manifest()
-        rel = m.tables.get(table)
+    def location(self, table: str, manifest: Manifest | None = None) -> str | dict[str, str] | None:
+        """Folder of the published version, or its folders by id range."""
+        rel = (manifest or self.manifest()).tables.get(table)
+        if isinstance(rel, dict):
+            return {part: self.resolve(folder) for part, folder in rel.items()}
         return self.resolve(rel) if rel else None
 
+    def parts(self, table: str, manifest: Manifest) -> dict[str, str]:
+        """Folders of the published version by id range; a version stored whole is one part."""
+        at = self.location(table, manifest)
+        return at if isinstance(at, dict) else {WHOLE: at} if at else {}
+
+    def replace_parts(self, table: str, manifest: Manifest, replaced: dict[str, str], written: dict[str, str]) -> dict[str, str]:
+        """The manifest's entry of a table once ``written`` takes the place of the ``replaced`` parts."""
+        rel = manifest.tables.get(table) or {}
+        rel = rel if isinstance(rel, dict) else {WHOLE: rel}
+        return {part: folder for part, folder in rel.items() if part not in replaced} | written
+
     def read(self, table: str, manifest: Manifest | None = None) -> DataFrame:
         """The published version of a table; an empty table when none is published."""
+        return self.read_parts(table, self.parts(table, manifest or self.manifest()))
+
+    def read_parts(self, table: str, parts: dict[str, str]) -> DataFrame:
         schema = schemas.WAREHOUSE_SCHEMAS[table]
-        path = self.location(table, manifest)
-        if path is None:
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(*parts.values())
 
     def read_stage(self, manifest: Manifest | None = None) -> DataFrame:
         m = manifest or self.manifest()
@@ -109,13 +138,21 @@ class Warehouse:
         rel = f"{table}/{run_id}"
         return rel, f"{self.root}/{rel}"
 
+    def write_ranges(self, table: str, run_id: str, df: DataFrame, key: str, order_by: str) -> dict[str, str]:
+        """Write rows as new versions of their id ranges; returns the folder of each range."""
+        rel, path = self.new_location(table, run_id)
+        ranged = df.withColumn(_RANGE, id_range(key)).sortWithinPartitions(_RANGE, order_by)
+        ranged.write.partitionBy(_RANGE).parquet(path)
+        folders = [name for name in storage.list_names(self.spark, path) if name.startswith(f"{_RANGE}=")]
+        return {name.removeprefix(f"{_RANGE}="): f"{rel}/{name}" for name in folders}
+
     def run_folder(self, run_id: str) -> str:
         return f"{self.root}/_runs/{run_id}"
 
     def commit(
         self,
         base: Manifest,
-        tables: dict[str, str] | None = None,
+        tables: dict[str, str | dict[str, str]] | None = None,
         stage=_KEEP,
         log_entry: dict | None = None,
     ) -> Manifest:

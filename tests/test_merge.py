@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import checks, merge
 from salesmart.plans import load
 from salesmart.sources import schemas
+from salesmart.sources.warehouse import RANGE_IDS
 from small_warehouse import build
 
 D = dt.date(2011, 5, 31)
@@ -156,3 +157,21 @@ def test_lookup_misses_are_routed(spark, scratch):
         (15, "order_qty", "40000"),
     ]
     assert result.counts["total"] == 0
+
+
+def test_only_ranges_with_changes_are_written_anew(spark, scratch):
+    # Made-up lines in three id ranges.
+    low, middle, high = 1, RANGE_IDS + 1, 2 * RANGE_IDS + 1
+    wh = build(spark, f"{scratch}/wh", [fact(i, line, f"SO{i}", D, 1, 10) for i, line in enumerate([low, middle, high], 1)])
+
+    def merged(*updates):
+        load.update_merge(spark, None, wh.root, updates=spark.createDataFrame(updates, schemas.ORDER_LINE_UPDATES))
+        return wh.location("fact_sales")
+
+    first = merged(update(low, "SO1", D, 5, 10))  # the fact was stored whole until now
+    assert sorted(first) == ["0", "1", "2"]
+    second = merged(update(low, "SO1", D, 5, 10), update(middle, "SO2", D, 7, 10), update(3 * RANGE_IDS, "SO9", D, 1, 1))
+    assert sorted(second) == ["0", "1", "2", "3"]
+    assert [r for r in first if first[r] != second[r]] == ["1"]
+    rows = {r[load.KEY]: (r.fact_sales_key, r.order_qty) for r in wh.read("fact_sales").collect()}
+    assert rows == {low: (1, 5), middle: (2, 7), high: (3, 1), 3 * RANGE_IDS: (4, 1)}
