@@ -6,6 +6,11 @@ those of the benchmark. Windows that lie at the same distance in both texts form
 passage; it counts only if each slot value of the question stands for one value of the
 document throughout, as it does in a re-parameterised copy.
 
+Verbatim copies need no slots, and slots would hide some: a question may be little but
+numbers, and names are told by capitals, which a copy can lose. So windows of the plain
+lower-cased words are hashed and joined too, and either kind can make a passage. Scripts
+without spaces between words are taken by characters, in longer windows.
+
 Most windows of a corpus are in no question. A bitmap of fixed size, made from the
 benchmark's windows, drops nearly all of these before any row leaves its task.
 """
@@ -14,15 +19,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words of a window, and the shortest question that is searched for.
 WINDOW, SHORTEST = 8, 5
+#: The same for questions that consist mostly of characters of scripts without spaces.
+CHARACTER_WINDOW, SHORTEST_CHARACTERS = 16, 10
 #: Share of a window's words that must be plain words, not slots.
 PLAIN = 0.6
 #: Matching windows that make a passage: 13 words in a row, or half of a shorter question.
@@ -36,7 +45,13 @@ UNITS = frozenset(
 )
 NUMBER = re.compile(rb"[-+$]?(?:\xe2\x82\xac|\xc2\xa3)?\d[\d.,:/]*%?")
 SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
-ENDS_SENTENCE, IS_NUMBER, IS_UNIT, IS_NAME, IS_WORD = 1, 2, 4, 8, 16
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+#: Punctuation of these scripts.
+WIDE_SIGNS = re.compile("[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+ENDS_SENTENCE, IS_NUMBER, IS_UNIT, IS_NAME, IS_WORD, IS_CHARACTER = 1, 2, 4, 8, 16, 32
 SLOTS = {kind: np.uint64(0x9E3779B97F4A7C15 * (kind + 1) % 2**64) for kind in (IS_NUMBER, IS_UNIT, IS_NAME)}
 REMEMBERED = 200_000
 
@@ -53,43 +68,77 @@ class WordKinds(dict):
             text = core.decode("utf-8", "replace")
             flags |= IS_WORD | IS_NUMBER * bool(NUMBER.fullmatch(core)) | IS_UNIT * (core.lower() in UNITS)
             flags |= IS_NAME * (len(text) > 1 and text[0].isupper() and text[1:].islower())
+            flags |= IS_CHARACTER * bool(UNSPACED.fullmatch(text))
             core = text.lower().encode()
         self[word] = known = xxhash.xxh64_intdigest(core).to_bytes(8, "little") + flags.to_bytes(8, "little")
         return known
 
 
-def template(text: bytes | None, kinds: WordKinds) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Hashes of the text's template words, whether each is a slot, and the words themselves."""
-    words = (text or b"").split()
+def split_words(text: bytes) -> list[bytes]:
+    """Words between white space; each character of a script without spaces is a word."""
+    if not text.isascii() and UNSPACED.search(decoded := text.decode("utf-8", "replace")):
+        text = UNSPACED.sub(r" \g<0> ", WIDE_SIGNS.sub(" ", decoded)).encode()
+    return text.split()
+
+
+@dataclass(frozen=True)
+class Template:
+    """Hashes of a text's words, plain and with slots, whether each is a slot, and the words themselves."""
+
+    plain: np.ndarray
+    hashes: np.ndarray
+    slots: np.ndarray
+    words: list[bytes]
+    by_characters: bool
+
+    def value(self, at: int) -> str:
+        return self.words[at].strip(SIGNS).decode("utf-8", "replace").lower()
+
+    def fitting_length(self) -> int:
+        """The length of the windows by which this text is searched for."""
+        if self.by_characters:
+            return CHARACTER_WINDOW if len(self.hashes) >= CHARACTER_WINDOW else SHORTEST_CHARACTERS
+        return min(WINDOW, max(SHORTEST, len(self.hashes)))
+
+
+def template(text: bytes | None, kinds: WordKinds) -> Template:
+    words = split_words(text or b"")
     known = np.frombuffer(b"".join(map(kinds.__getitem__, words)), "<u8").reshape(-1, 2)
     held = np.flatnonzero(known[:, 1] & np.uint64(IS_WORD))
-    hashes, flags = known[held, 0].copy(), known[held, 1].astype(np.int64)
+    plain, flags = known[held, 0], known[held, 1].astype(np.int64)
     number = flags & IS_NUMBER > 0
     after_number = np.concatenate(([False], number[:-1]))
     starts = np.concatenate(([True], flags[:-1] & ENDS_SENTENCE > 0))[: len(flags)]
     unit = (flags & IS_UNIT > 0) & after_number[: len(flags)] & ~number
     name = (flags & IS_NAME > 0) & ~starts & ~unit & ~number
+    hashes = plain.copy()
     for kind, which in ((IS_NUMBER, number), (IS_UNIT, unit), (IS_NAME, name)):
         hashes[which] = SLOTS[kind]
-    return hashes, number | unit | name, [words[i] for i in held] if len(held) < len(words) else words
+    by_characters = 2 * np.count_nonzero(flags & IS_CHARACTER) > len(flags)
+    return Template(plain, hashes, number | unit | name, [words[i] for i in held] if len(held) < len(words) else words, by_characters)
 
 
-def window_hashes(hashes: np.ndarray, slots: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the windows with enough plain words."""
+def window_hashes(hashes: np.ndarray, length: int, slots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the windows; if ``slots`` are given, of those with enough plain words."""
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    mixed = np.full(n, length, np.uint64)
+    mixed = np.full(n, length if slots is None else -length, np.int64).view(np.uint64)
     for k in range(length):
         mixed = (mixed ^ hashes[k : k + n]) * np.uint64(0x100000001B3)
         mixed ^= mixed >> np.uint64(29)
+    if slots is None:
+        return np.arange(n), mixed
     before = np.concatenate(([0], np.cumsum(slots)))
     at = np.flatnonzero(before[length:] - before[:-length] <= length * (1 - PLAIN))
     return at, mixed[at]
 
 
 def _windows(texts: DataFrame, lengths: list[int] | None, bitmap: np.ndarray | None) -> DataFrame:
-    """(``id``, ``at``, ``length``, ``window``, ``slots``) per window; ``lengths`` None: one that fits each text."""
+    """(``id``, ``at``, ``length``, ``window``, ``slots``) per window; ``lengths`` None: one that fits each text.
+
+    ``slots`` are the values in a template's window, null for a window of plain words.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,9 +146,9 @@ def _windows(texts: DataFrame, lengths: list[int] | None, bitmap: np.ndarray | N
         for batch in batches:
             ids, places, sizes, windows, values = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes, slots, words = template(text.as_py(), kinds)
-                for length in lengths or [min(WINDOW, max(SHORTEST, len(hashes)))]:
-                    at, mixed = window_hashes(hashes, slots, length)
+                of = template(text.as_py(), kinds)
+                for length, plain in product(lengths or [of.fitting_length()], (False, True)):
+                    at, mixed = window_hashes(of.plain, length) if plain else window_hashes(of.hashes, length, of.slots)
                     if marked is not None:
                         bits = mixed >> np.uint64(64 - BITMAP_BITS)
                         hit = (marked[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
@@ -108,9 +157,7 @@ def _windows(texts: DataFrame, lengths: list[int] | None, bitmap: np.ndarray | N
                     places += at.tolist()
                     sizes += [length] * len(at)
                     windows.append(mixed)
-                    values += [
-                        [words[i].strip(SIGNS).decode("utf-8", "replace").lower() for i in range(a, a + length) if slots[i]] for a in at.tolist()
-                    ]
+                    values += [None if plain else [of.value(i) for i in range(a, a + length) if of.slots[i]] for a in at.tolist()]
             hashed = np.concatenate([*windows, np.zeros(0, np.uint64)]).view(np.int64)
             numbers = [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(sizes, pa.int32()), pa.array(hashed)]
             yield pa.RecordBatch.from_arrays([*numbers, pa.array(values, pa.list_(pa.string()))], ["id", "at", "length", "window", "slots"])
@@ -136,10 +183,11 @@ def find_passages(
 ) -> DataFrame:
     """Documents that hold a benchmark item, one row per document and item.
 
-    Returns (``doc_id``, ``item_id``, ``windows``, ``item_windows``, ``changed_slots``): matching and all windows of
-    the item, and how many of its slot values differ in the document. A window that several items share belongs to the
-    one with the smallest id, so copies of an item are found under that id. Items of fewer than five words, null
-    texts and rows without an id match nothing; repeated rows count once; other columns are not looked at.
+    Returns (``doc_id``, ``item_id``, ``windows``, ``item_windows``, ``changed_slots``): places of the item at which a
+    window matches, all its places, and how many of its slot values differ in the document. A window that several items
+    share belongs to the one with the smallest id, so copies of an item are found under that id. Items of fewer than five
+    words (ten characters in scripts without spaces), null texts and rows without an id match nothing; repeated rows count
+    once; other columns are not looked at.
     """
     items = benchmark.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("binary").alias("text")
@@ -148,22 +196,33 @@ def find_passages(
     owned = _windows(items, None, None).groupBy("window", "length").agg(first).select(
         "window", "length", F.col("of.id").alias("item_id"), F.col("of.at").alias("item_at"), F.col("of.slots").alias("item_slots")
     ).checkpoint()
-    totals = owned.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
+    of_template = F.collect_set(F.when(F.col("item_slots").isNotNull(), F.col("item_at")))
+    of_plain = F.collect_set(F.when(F.col("item_slots").isNull(), F.col("item_at")))
+    totals = owned.groupBy("item_id").agg(
+        F.size(F.array_union(of_template, of_plain)).alias("item_windows"),
+        F.size(of_template).alias("all_in_template"), F.size(of_plain).alias("all_in_plain"),
+    )
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")
     )
-    lengths = [row.length for row in owned.select("length").distinct().collect()]  # four at most
+    lengths = [row.length for row in owned.select("length").distinct().collect()]  # six at most
     matches = _windows(texts, lengths or [WINDOW], _bitmap(owned)).join(owned, ["window", "length"])
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("found"))
-    # One passage has at most as many windows as its item.
+    # One passage has at most as many windows of each kind as its item. Windows of plain words have no pairs.
     passages = matches.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.count_distinct("item_at").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
+        F.size(F.array_union(of_template, of_plain)).alias("windows"),
+        F.size(of_template).alias("in_template"), F.size(of_plain).alias("in_plain"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"),
     )
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
+
+    def enough(kind: str) -> Column:
+        return (F.col(kind) >= LEAST_WINDOWS) | ((F.col(kind) > 0) & (2 * F.col(kind) >= F.col(f"all_{kind}")))
+
     return (
         passages.where(consistent)
         .join(totals, "item_id")
-        .where((F.col("windows") >= LEAST_WINDOWS) | (2 * F.col("windows") >= F.col("item_windows")))
+        .where(enough("in_template") | enough("in_plain"))
         .groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(
             F.max("windows").alias("windows"),

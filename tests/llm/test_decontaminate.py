@@ -37,3 +37,23 @@ def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, item_id long, text string")
     full = spark.createDataFrame([(1, 1, PLAIN)], empty.schema)
     assert find_passages(empty, full).collect() == find_passages(full, empty).collect() == []
+
+
+def test_verbatim_copies_are_found_whatever_their_slots(spark):
+    sums = "What is 12 + 35 + 47 + 58?"
+    trivia = "Who wrote the famous play Hamlet?"
+    names = "Did Anna Smith or Carl Jones of Paris meet Maria Lopez near Rome before Peter Brown left Vienna for London?"
+    chinese = "小明有十二个苹果，他给了小红五个，请问他现在还剩下多少个苹果？"
+    documents = [
+        (1, f"Sums\n{sums} 152"),
+        (2, f"Trivia\n{trivia}"),
+        (3, f"So: {names.lower()}"),
+        (4, f"今天我们来看一道题。{chinese}答案是七个。"),
+        (5, "今天小明和小红一起去公园玩，他们看到了很多漂亮的花。"),
+        (6, "What is 12 + 35 worth?"),
+    ]
+    found = find_passages(
+        spark.createDataFrame(documents, "doc_id long, text string"),
+        spark.createDataFrame([(1, sums), (2, trivia), (3, names), (4, chinese)], "item_id long, text string"),
+    ).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4)]
