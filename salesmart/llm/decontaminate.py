@@ -94,6 +94,12 @@ class Template:
     def value(self, at: int) -> str:
         return self.words[at].strip(SIGNS).decode("utf-8", "replace").lower()
 
+    def form(self) -> int:
+        """A hash that texts share if they differ only in slot values and the same of their slots hold equal values."""
+        values: dict[str, int] = {}
+        equal = [values.setdefault(self.value(at), len(values)) for at in np.flatnonzero(self.slots)]
+        return xxhash.xxh64_intdigest(self.hashes.tobytes() + np.array(equal, "<u8").tobytes()) - (1 << 63)
+
     def fitting_length(self) -> int:
         """The length of the windows by which this text is searched for."""
         if self.by_characters:
@@ -135,18 +141,19 @@ def window_hashes(hashes: np.ndarray, length: int, slots: np.ndarray | None = No
 
 
 def _windows(texts: DataFrame, lengths: list[int] | None, bitmap: np.ndarray | None) -> DataFrame:
-    """(``id``, ``at``, ``length``, ``window``, ``slots``) per window; ``lengths`` None: one that fits each text.
+    """(``id``, ``form``, ``at``, ``length``, ``window``, ``slots``) per window; ``lengths`` None: one that fits each text.
 
-    ``slots`` are the values in a template's window, null for a window of plain words.
+    ``slots`` are the values in a template's window, null for a window of plain words. With a bitmap, ``form`` is null.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, marked = WordKinds(), shared.value
         for batch in batches:
-            ids, places, sizes, windows, values = [], [], [], [], []
+            ids, forms, places, sizes, windows, values = [], [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 of = template(text.as_py(), kinds)
+                form = of.form() if marked is None else None
                 for length, plain in product(lengths or [of.fitting_length()], (False, True)):
                     at, mixed = window_hashes(of.plain, length) if plain else window_hashes(of.hashes, length, of.slots)
                     if marked is not None:
@@ -154,15 +161,17 @@ def _windows(texts: DataFrame, lengths: list[int] | None, bitmap: np.ndarray | N
                         hit = (marked[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
                         at, mixed = at[hit], mixed[hit]
                     ids += [key] * len(at)
+                    forms += [form] * len(at)
                     places += at.tolist()
                     sizes += [length] * len(at)
                     windows.append(mixed)
                     values += [None if plain else [of.value(i) for i in range(a, a + length) if of.slots[i]] for a in at.tolist()]
             hashed = np.concatenate([*windows, np.zeros(0, np.uint64)]).view(np.int64)
-            numbers = [pa.array(ids, pa.int64()), pa.array(places, pa.int64()), pa.array(sizes, pa.int32()), pa.array(hashed)]
-            yield pa.RecordBatch.from_arrays([*numbers, pa.array(values, pa.list_(pa.string()))], ["id", "at", "length", "window", "slots"])
+            numbers = [*(pa.array(column, pa.int64()) for column in (ids, forms, places)), pa.array(sizes, pa.int32()), pa.array(hashed)]
+            names = ["id", "form", "at", "length", "window", "slots"]
+            yield pa.RecordBatch.from_arrays([*numbers, pa.array(values, pa.list_(pa.string()))], names)
 
-    return texts.mapInArrow(run, "id long, at long, length int, window long, slots array<string>")
+    return texts.mapInArrow(run, "id long, form long, at long, length int, window long, slots array<string>")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -184,21 +193,22 @@ def find_passages(
     """Documents that hold a benchmark item, one row per document and item.
 
     Returns (``doc_id``, ``item_id``, ``windows``, ``item_windows``, ``changed_slots``): places of the item at which a
-    window matches, all its places, and how many of its slot values differ in the document. A window that several items
-    share belongs to the one with the smallest id, so copies of an item are found under that id. Items of fewer than five
-    words (ten characters in scripts without spaces), null texts and rows without an id match nothing; repeated rows count
-    once; other columns are not looked at.
+    window matches, all its places, and how many of its slot values differ in the document. Items that differ only in slot
+    values, with equal values in the same places, have the same copies; these are found under the smallest id of such
+    items. Items of fewer than five words (ten characters in scripts without spaces), null texts and rows without an id
+    match nothing; repeated rows count once; other columns are not looked at.
     """
     items = benchmark.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("binary").alias("text")
     )
     first = F.min(F.struct("id", "at", "slots")).alias("of")
-    owned = _windows(items, None, None).groupBy("window", "length").agg(first).select(
-        "window", "length", F.col("of.id").alias("item_id"), F.col("of.at").alias("item_at"), F.col("of.slots").alias("item_slots")
+    owned = _windows(items, None, None).groupBy("form", "window", "length").agg(first).select(
+        "form", "window", "length", F.col("of.id").alias("item_id"), F.col("of.at").alias("item_at"), F.col("of.slots").alias("item_slots")
     ).checkpoint()
     of_template = F.collect_set(F.when(F.col("item_slots").isNotNull(), F.col("item_at")))
     of_plain = F.collect_set(F.when(F.col("item_slots").isNull(), F.col("item_at")))
-    totals = owned.groupBy("item_id").agg(
+    totals = owned.groupBy("form").agg(
+        F.min("item_id").alias("item_id"),
         F.size(F.array_union(of_template, of_plain)).alias("item_windows"),
         F.size(of_template).alias("all_in_template"), F.size(of_plain).alias("all_in_plain"),
     )
@@ -206,10 +216,10 @@ def find_passages(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")
     )
     lengths = [row.length for row in owned.select("length").distinct().collect()]  # six at most
-    matches = _windows(texts, lengths or [WINDOW], _bitmap(owned)).join(owned, ["window", "length"])
+    matches = _windows(texts, lengths or [WINDOW], _bitmap(owned)).drop("form").join(owned, ["window", "length"])
     pairs = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("found"))
     # One passage has at most as many windows of each kind as its item. Windows of plain words have no pairs.
-    passages = matches.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    passages = matches.groupBy("id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.size(F.array_union(of_template, of_plain)).alias("windows"),
         F.size(of_template).alias("in_template"), F.size(of_plain).alias("in_plain"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"),
@@ -221,7 +231,7 @@ def find_passages(
 
     return (
         passages.where(consistent)
-        .join(totals, "item_id")
+        .join(totals, "form")
         .where(enough("in_template") | enough("in_plain"))
         .groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(

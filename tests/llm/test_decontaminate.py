@@ -57,3 +57,17 @@ def test_verbatim_copies_are_found_whatever_their_slots(spark):
         spark.createDataFrame([(1, sums), (2, trivia), (3, names), (4, chinese)], "item_id long, text string"),
     ).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_items_with_the_same_words_and_other_equal_values_keep_their_copies(spark):
+    def question(had, more):
+        return f"Tom has {had} apples in his basket and then picks {more} more. How many apples are in the basket now?"
+
+    documents = [(1, question(3, 3)), (2, question(3, 5)), (3, question(4, 7)), (4, question(8, 8))]
+    found = find_passages(
+        spark.createDataFrame(documents, "doc_id long, text string"),
+        spark.createDataFrame([(1, question(3, 3)), (2, question(3, 5)), (3, question(2, 6))], "item_id long, text string"),
+    ).collect()
+    pairs = {(r.doc_id, r.item_id) for r in found}
+    assert {(1, 1), (2, 2), (3, 2), (4, 1)} <= pairs
+    assert not pairs & {(2, 1), (3, 1)} and 3 not in {item for _, item in pairs}
