@@ -1,7 +1,10 @@
 """Prepares a text corpus for training: from raw documents to token ids.
 
 Each stage takes a session, the documents that the stage before it kept, and the
-folder of source tables. All but the last return the columns of documents.
+folder of source tables. All but the last return the columns of documents and a key of
+the row, which the first stage gives. Ids can be missing or repeated with other texts, so
+what a stage finds out about a row is joined back by that key. It is unstable until it is
+written: each stage must read what the one before it wrote.
 
     run(spark, "/data/sources")
 """
@@ -18,32 +21,36 @@ from salesmart.llm import bpe, decontaminate, quality, queries, secret_scan, sim
 from salesmart.session import checkpoint_root
 
 MASK = "[secret]"
+ROW = "row_key"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the labelled source documents."""
     labels = queries.table(spark, sf_dir, "labels").where(~queries.held_out())
     model = quality.fit(queries.table(spark, sf_dir, "documents"), labels)
-    return quality.keep_good(docs, model, queries.GOOD_FROM)
+    return quality.keep_good(docs.withColumn(ROW, F.monotonically_increasing_id()), model, queries.GOOD_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, one without an id only if none has one."""
+    groups = simhash.near_duplicates(docs, ROW, shingle_words=4, max_distance=4).select(F.col("doc_id").alias(ROW), "component_id")
+    rows = groups.join(docs.select(ROW, "doc_id"), ROW).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
+    kept = rows.groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return docs.join(rows.join(kept, ROW, "left_anti").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontaminate.find_passages(docs, queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = decontaminate.find_passages(docs, queries.table(spark, sf_dir, "benchmark"), ROW)
+    return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a mark; the number of characters follows the text."""
-    found = secret_scan.scan(docs, queries.new_ledger(spark))
-    found = found.where(F.size("spans") > 0).select(F.col("path").alias("doc_id"), "spans")
-    masked = docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left").withColumn(
+    found = secret_scan.scan(docs, queries.new_ledger(spark), ROW)
+    found = found.where(F.size("spans") > 0).select(F.col("path").alias(ROW), "spans")
+    masked = docs.join(found, ROW, "left").withColumn(
         "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.mask(F.col("text"), F.col("spans"), MASK))
     )
     return masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
