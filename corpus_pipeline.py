@@ -57,7 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document, with a digest of the text that they decode to."""
     return bpe.encode(docs, f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER}")
 
 
@@ -66,7 +66,7 @@ STAGES = [
     ("SimHash near-dedup", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_passages),
     ("secret scans", mask_secrets),
-    ("BPE encoding", encode_tokens),
+    ("BPE encoding and decoding", encode_tokens),
 ]
 
 

@@ -155,9 +155,14 @@ def _codec(definition: str) -> Codec:
     return _CODECS[definition]
 
 
+def _decoded_sha256(codec: Codec, ids: bytes) -> str:
+    return sha256(codec.decode(ids).encode("utf-8", "surrogatepass")).hexdigest()
+
+
 def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``doc_id``, ``ids`` array<int>) per row; a null or empty text has no ids.
+    """(``doc_id``, ``ids`` array<int>, ``decoded_sha256``) per row; a null or empty text has no ids.
 
+    The digest is that of the text which the ids decode to, so it shows whether they give the text back.
     ``tokenizer`` is the path of a tokenizer definition (JSON) that every worker can read.
     """
 
@@ -167,9 +172,10 @@ def encode(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
             encoded = [codec.encode(text.as_py()) for text in batch.column(1)]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            decoded = pa.array([_decoded_sha256(codec, of_text) for of_text in encoded], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, decoded], ["doc_id", "ids", "decoded_sha256"])
 
-    return _texts(documents, id_col, text_col).mapInArrow(run, "doc_id long, ids array<int>")
+    return _texts(documents, id_col, text_col).mapInArrow(run, "doc_id long, ids array<int>, decoded_sha256 string")
 
 
 def round_trip(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,7 +192,7 @@ def round_trip(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", tex
                 ids = codec.encode(text.as_py())
                 counts.append(len(ids) // 4)
                 of_ids.append(sha256(ids).hexdigest())
-                of_texts.append(sha256(codec.decode(ids).encode("utf-8", "surrogatepass")).hexdigest())
+                of_texts.append(_decoded_sha256(codec, ids))
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 

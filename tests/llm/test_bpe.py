@@ -1,6 +1,7 @@
 """BPE ids and decoded texts against the tokenizer itself."""
 
 import os
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -20,11 +21,14 @@ def test_ids_and_texts_equal_those_of_the_tokenizer(spark, data_root, name):
     plain = Tokenizer.from_file(path)
     texts = TEXTS + [r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()]
     frame = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
-    got = {r.doc_id: r.ids for r in bpe.encode(frame, path).collect()}
+    rows = bpe.encode(frame, path).collect()
+    got = {r.doc_id: r.ids for r in rows}
+    digests = {r.doc_id: r.decoded_sha256 for r in rows}
     codec = bpe.Codec(path)
     for i, text in enumerate(texts):
         expected = plain.encode(text or "", add_special_tokens=False).ids
         assert got[i] == expected
+        assert digests[i] == sha256(plain.decode(expected, skip_special_tokens=False).encode()).hexdigest()
         assert codec.decode(np.array(expected, "<u4").tobytes()) == plain.decode(expected, skip_special_tokens=False)
     assert bpe.round_trip(frame.limit(0), path).collect() == []
 
