@@ -116,3 +116,41 @@ def test_report_filters(spark):
     assert kpis.revenue == over_time and kpis.units == 4 and kpis.orders == 2
     names = reports.customers_for_range(fact, customers).collect()
     assert sorted(r.customer_key for r in names) == [1, 2]
+
+
+def test_latest_sales_days_are_the_ten_latest_with_sales(spark):
+    # Twelve made-up sales days, every other day across a year's end; one has two lines, one line has no calendar day.
+    days = [dt.date(2012, 12, 20) + dt.timedelta(days=2 * i) for i in range(12)]
+    rows = [row(i, i, date=day, amount=str(i)) for i, day in enumerate(days, start=1)]
+    rows += [row(13, 13, date=days[-1], amount="100"), row(14, 14, date=dt.date(2040, 1, 1)), row(15, 15, date=None)]
+    fact, _, _, cal = frames(spark, rows)
+    found = [tuple(r) for r in quality.latest_sales_days(fact, cal).collect()]
+    assert [r[0] for r in found] == days[:1:-1]
+    assert found[0] == (dt.date(2013, 1, 11), "January", 2013, Decimal("112.0000"))
+    assert found[-1] == (dt.date(2012, 12, 24), "December", 2012, Decimal("3.0000"))
+
+
+def test_report_datasets_on_made_up_lines(spark):
+    day, later = dt.date(2012, 3, 4), dt.date(2012, 5, 1)
+    rows = [
+        row(1, 1, date=later, pkey=1, ckey=2, amount="30", number="SO1"),
+        row(2, 2, date=day, pkey=1, ckey=2, amount="10", number="SO2"),
+        row(3, 3, date=day, pkey=2, ckey=1, amount="60", number="SO2", qty=3),
+        row(4, 4, date=day, pkey=99, amount="5"),  # no such product: not in the report
+    ]
+    fact, _, products, _ = frames(spark, rows)
+    customers = spark.createDataFrame(
+        [(1, 100, "Zoe Example", None, None, None, CREATED), (2, 101, "Velmoor Cycle Wholesale", None, None, None, CREATED),
+         (3, 102, None, None, None, None, CREATED)],
+        schemas.DIM_CUSTOMER,
+    )
+    assert tuple(quality.order_date_bounds(fact).first()) == (day, later)
+    assert [r.customer_key for r in reports.customer_list(customers).collect()] == [3, 2, 1]
+    base = reports.report_base(fact, customers, products)
+    assert [r.source_sales_order_detail_id for r in reports.sales_overview(base).collect()] == [2, 3, 1]
+    assert [tuple(r) for r in reports.sales_over_time(base).collect()] == [(day, Decimal(70)), (later, Decimal(30))]
+    assert [tuple(r) for r in reports.category_share(base).collect()] == [(None, Decimal(60), 60.0), ("Parts", Decimal(40), 40.0)]
+    assert sorted(map(tuple, reports.report_by_month(base).collect())) == [(2012, 3, Decimal(70), 5, 1), (2012, 5, Decimal(30), 2, 1)]
+    assert {tuple(r) for r in reports.report_previews(fact, customers, products).collect()} == {
+        ("all", 3, Decimal(100), 7, 2), ("customer", 2, Decimal(40), 4, 2), ("category", 2, Decimal(40), 4, 2),
+    }
