@@ -9,9 +9,9 @@ Two jobs share one path:
 * ``update_merge`` routes a later line extract through the same checks
   against the published dimensions and merges it into the published fact.
 
-Publishing goes through the warehouse manifest (see ``sources.warehouse``):
-a run that stops anywhere leaves the published state as it was, and a
-restarted run begins from an empty stage. Side outputs (rejects, the change
+Publishing replaces one pointer file (see ``sources.warehouse``): a run that
+stops anywhere leaves the published state as it was, and a restarted run
+replaces the stage that the stopped one left. Side outputs (rejects, the change
 log, dimension set-asides) go to the run's own folder under ``_runs``.
 
 ``on_error="fail"`` is the original policy: any conform error, lookup miss or
@@ -183,7 +183,7 @@ def refuse_bad_lines(routed: DataFrame, dim_date: DataFrame) -> None:
 
 # --------------------------------------------------------------- staging
 def _stage(wh: Warehouse, base: Manifest, run_id: str, routed: DataFrame) -> Manifest:
-    """Append the matched lines to the (empty) stage, all or nothing."""
+    """Stage the matched lines, all or nothing; they replace what a stopped run left there."""
     rows = stage_rows(routed)
     bad = rows.where(
         F.col(KEY).isNull() | text.too_long("sales_order_number", schemas.ORDER_NUMBER_LIMIT)
@@ -195,12 +195,6 @@ def _stage(wh: Warehouse, base: Manifest, run_id: str, routed: DataFrame) -> Man
     return wh.commit(base, stage=rel, log_entry={"run": run_id, "event": "staged"})
 
 
-def _empty_stage(wh: Warehouse, base: Manifest, run_id: str) -> Manifest:
-    if base.stage:
-        return wh.commit(base, stage=None, log_entry={"run": run_id, "event": "stage emptied"})
-    return base
-
-
 def _write_route_outputs(routed: DataFrame, out: str, release: DataFrame | None = None) -> dict[str, str]:
     """Write the conform, customer and product rejects of the routed lines.
 
@@ -414,7 +408,6 @@ def full_load(
     try:
         if on_error == "fail":
             refuse_bad_lines(routed, dim_date)
-        base = _empty_stage(wh, base, run_id)  # only now: a refused load leaves the stage as it was
         outputs.update(_write_route_outputs(routed, out, release=flagged))
         staged = _stage(wh, base, run_id, routed)
     finally:
@@ -480,7 +473,7 @@ def update_merge(
     wh = Warehouse(spark, root)
     run_id = new_run_id()
     out = wh.run_folder(run_id)
-    base = _empty_stage(wh, wh.manifest(), run_id)
+    base = wh.manifest()
     dim_date = wh.read("dim_date", base)
     dim_customer = wh.read("dim_customer", base)
     dim_product = wh.read("dim_product", base)

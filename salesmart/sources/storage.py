@@ -1,15 +1,15 @@
 """File-system helpers over Hadoop's FileSystem API.
 
 Paths may be local, HDFS or an object store; whatever the session's Hadoop
-configuration can open works. Only the commit protocol in ``warehouse`` and the
+configuration can open works. Only the pointer file of ``warehouse`` and the
 writers use these, and they only ever remove folders the same run created.
 """
 
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,40 +38,40 @@ def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted((str(st.getPath().getName()), st.getLen(), st.getModificationTime()) for st in fs.listStatus(jpath))
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Publish ``path`` holding ``text``, whole or not at all; returns False if it already exists.
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Let ``path`` hold ``text``, whole or not at all.
 
-    The text is written under another name first and then renamed without
-    overwriting, the atomic step of the warehouse commit: a stop in between leaves
-    no half-written file under ``path``, and of two writers racing for the same
-    manifest version one wins. Any other failure is raised.
+    The text is written under another name and then renamed over ``path``, which HDFS and
+    local disks do in one step; an object store needs a committer that offers the same.
     """
     fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        return False
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    if fs.getScheme() == "file":
+        at = Path(str(jpath.toUri().getPath()))
+        at.parent.mkdir(parents=True, exist_ok=True)
+        written = at.with_name(draft.rsplit("/", 1)[-1])
+        written.write_text(text, encoding="utf-8")
+        written.replace(at)
+        return
     jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    draft = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
-    out = fs.create(draft, False)
+    jdraft = jvm.org.apache.hadoop.fs.Path(draft)
+    out = fs.create(jdraft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
     rename = jvm.org.apache.hadoop.fs.Options.Rename
-    keep = gateway.new_array(rename, 1)
-    keep[0] = rename.NONE
+    over = gateway.new_array(rename, 1)
+    over[0] = rename.OVERWRITE
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(jpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        context.rename(draft, fs.makeQualified(jpath), keep)
-    except Py4JJavaError as error:
-        fs.delete(draft, False)
-        if "FileAlreadyExistsException" in str(error.java_exception):
-            return False
-        raise
-    return True
+    context.rename(fs.makeQualified(jdraft), fs.makeQualified(jpath), over)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What ``path`` holds; None if there is no such file."""
     fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
     stream = fs.open(jpath)
     try:
         jvm = spark.sparkContext._jvm

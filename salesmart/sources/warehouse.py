@@ -1,19 +1,14 @@
-"""The warehouse on plain Parquet: versioned tables and an atomic manifest.
-
-Parquet has no transactions, so a table is never rewritten in place. Each run
-writes new table versions under ``{root}/{table}/{run_id}`` and publishes them
-by creating the next manifest file ``{root}/_manifest/{version}.json``.
-Creating a file that must not exist yet is atomic on HDFS, local disks and
-object stores with conditional writes, so a run publishes all of its tables
-together or nothing, and two concurrent runs cannot both publish on top of
-the same version. Readers always take the newest manifest.
-
-The fact is stored in ranges of line ids, each with its own version in the
-manifest, so a merge reads and rewrites only the ranges that it changes.
-
-The manifest also names the current stage batch. Emptying the stage means
-publishing a manifest without one, so a restarted run starts from an empty
-stage without deleting files another run wrote.
+"""The warehouse on plain Parquet: immutable table folders and one pointer file.
+
+Each run writes new table folders under ``{root}/{table}/{run_id}``. The pointer
+file ``{root}/current.json`` names the folders that are current, and publishing
+replaces it by a rename, so a run publishes all of its tables together or nothing.
+Readers keep the folders they have opened. The fact is stored in ranges of line
+ids, each in its own folder, so a merge reads and rewrites only the ranges that it
+changes. The pointer also names the current stage; a restarted run replaces it.
+
+One loading job runs at a time, as a schedule ensures; of two that publish at
+once, the later one would win.
 """
 
 from __future__ import annotations
@@ -23,7 +18,7 @@ import json
 import logging
 import re
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +27,7 @@ from . import schemas, storage
 
 log = logging.getLogger(__name__)
 
-_MANIFEST_DIR = "_manifest"
+_POINTER = "current.json"
 # Width of one range of line ids; ids are unique, so a range holds at most so many rows.
 RANGE_IDS = 16_777_216
 # Part name of a table version that is stored whole.
@@ -46,32 +41,17 @@ def id_range(key: str):
     return F.floor(F.col(key) / RANGE_IDS).cast("string")
 
 
-class ConcurrentCommit(RuntimeError):
-    """Another run published a new warehouse version first."""
-
-
 def new_run_id() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Manifest:
-    version: int = 0
+    """What the pointer file names: the folder of each table (or its folders by id range), and of the stage."""
+
     tables: dict[str, str | dict[str, str]] = field(default_factory=dict)
     stage: str | None = None
-    log: dict = field(default_factory=dict)
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {"version": self.version, "tables": self.tables, "stage": self.stage, "log": self.log},
-            sort_keys=True,
-        )
-
-    @staticmethod
-    def from_json(text: str) -> "Manifest":
-        raw = json.loads(text)
-        return Manifest(raw["version"], dict(raw["tables"]), raw.get("stage"), raw.get("log", {}))
 
 
 _KEEP = object()
@@ -86,11 +66,8 @@ class Warehouse:
 
     # ------------------------------------------------------------- reading
     def manifest(self) -> Manifest:
-        names = [n for n in storage.list_names(self.spark, f"{self.root}/{_MANIFEST_DIR}") if n.endswith(".json")]
-        if not names:
-            return Manifest()
-        latest = max(names, key=lambda n: int(n.split(".")[0]))
-        return Manifest.from_json(storage.read_text(self.spark, f"{self.root}/{_MANIFEST_DIR}/{latest}"))
+        text = storage.read_text(self.spark, f"{self.root}/{_POINTER}")
+        return Manifest(**json.loads(text)) if text else Manifest()
 
     def has(self, table: str) -> bool:
         return table in self.manifest().tables
@@ -156,17 +133,10 @@ class Warehouse:
         stage=_KEEP,
         log_entry: dict | None = None,
     ) -> Manifest:
-        """Publish a new version on top of ``base``; raises if another run got there first."""
-        new = Manifest(
-            version=base.version + 1,
-            tables={**base.tables, **(tables or {})},
-            stage=base.stage if stage is _KEEP else stage,
-            log=log_entry or {},
-        )
-        path = f"{self.root}/{_MANIFEST_DIR}/{new.version:010d}.json"
-        if not storage.create_text(self.spark, path, new.to_json()):
-            raise ConcurrentCommit(f"warehouse version {new.version} at {self.root} already exists")
-        log.info("published warehouse version %d: %s", new.version, log_entry or {})
+        """Publish ``tables`` and ``stage`` in place of those that ``base`` names; all others stay."""
+        new = Manifest({**base.tables, **(tables or {})}, base.stage if stage is _KEEP else stage)
+        storage.replace_text(self.spark, f"{self.root}/{_POINTER}", json.dumps(asdict(new), sort_keys=True))
+        log.info("published %s: %s", self.root, log_entry or {})
         return new
 
     def fork(self, origin: "Warehouse", manifest: Manifest) -> Manifest:
@@ -175,8 +145,8 @@ class Warehouse:
         Table versions are immutable, so the fork references the origin's files
         instead of copying them; its own runs then write their own versions.
         """
-        if self.manifest().version:
-            raise ConcurrentCommit(f"{self.root} is not empty")
+        if self.manifest().tables:
+            raise ValueError(f"{self.root} is not empty")
         tables = {name: origin.location(name, manifest) for name in manifest.tables}
         return self.commit(Manifest(), tables=tables, stage=None, log_entry={"event": "forked", "from": origin.root})
 
@@ -184,12 +154,11 @@ class Warehouse:
 def create_warehouse(spark: SparkSession, root: str, reset: bool = False) -> Warehouse:
     """Open the warehouse at ``root``; create it, or with ``reset`` empty it, as typed empty tables.
 
-    Resetting publishes a new version whose tables are empty; earlier versions
-    stay on disk untouched (nothing another run wrote is deleted).
+    Resetting publishes new, empty folders; nothing another run wrote is deleted.
     """
     wh = Warehouse(spark, root)
     base = wh.manifest()
-    if base.version and not reset:
+    if base.tables and not reset:
         return wh
     run_id = new_run_id()
     tables = {}
@@ -197,7 +166,7 @@ def create_warehouse(spark: SparkSession, root: str, reset: bool = False) -> War
         rel, path = wh.new_location(name, run_id)
         spark.createDataFrame([], schemas.WAREHOUSE_SCHEMAS[name]).write.parquet(path)
         tables[name] = rel
-    wh.commit(base, tables=tables, stage=None, log_entry={"run": run_id, "event": "created" if not base.version else "reset"})
+    wh.commit(base, tables=tables, stage=None, log_entry={"run": run_id, "event": "reset" if base.tables else "created"})
     return wh
 
 
@@ -210,7 +179,7 @@ def reload_table(wh: Warehouse, table: str, df: DataFrame) -> Manifest:
 
 
 def clear_stage(wh: Warehouse) -> Manifest:
-    """Empty the stage by publishing a manifest without one (the stage's files stay for audit)."""
+    """Empty the stage by publishing without one (its files stay for audit)."""
     base = wh.manifest()
     if not base.stage:
         return base

@@ -66,8 +66,9 @@ def test_health_check_on_a_good_load(spark, sources):
 
 def test_create_reload_and_clear(spark, scratch):
     wh = warehouse.create_warehouse(spark, f"{scratch}/wh")
-    assert wh.read("fact_sales").count() == 0 and wh.manifest().version == 1
-    assert warehouse.create_warehouse(spark, wh.root).manifest().version == 1
+    created = wh.manifest()
+    assert wh.read("fact_sales").count() == 0 and "fact_sales" in created.tables
+    assert warehouse.create_warehouse(spark, wh.root).manifest() == created
     warehouse.reload_table(wh, "dim_date", calendar.build_dim_date(spark, "2020-01-01", "2020-01-31"))
     assert wh.read("dim_date").count() == 31
     assert warehouse.clear_stage(wh).stage is None

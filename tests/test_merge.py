@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import checks, merge
-from salesmart.plans import load
+from salesmart.plans import load, quality
 from salesmart.sources import schemas
 from salesmart.sources.warehouse import RANGE_IDS
 from small_warehouse import build
@@ -112,14 +112,19 @@ def test_package_variant_leaves_date_keys(spark, scratch, budget):
 
 def test_conflicting_rows_for_one_line_fail_without_publishing(spark, scratch):
     wh = build(spark, f"{scratch}/wh", TARGET)
-    before = wh.manifest().version
+    # A stopped run left its stage; a refused merge must not touch that either.
+    fitting = spark.createDataFrame([update(7, "SO7", dt.date(2011, 6, 1), 2, 5)], schemas.ORDER_LINE_UPDATES)
+    with pytest.raises(load.StopRequested):
+        load.update_merge(spark, None, wh.root, updates=fitting, fail_at="after_stage")
+    before = wh.manifest()
+    assert quality.stage_row_count(wh.read_stage()).first()[0] == 1
     updates = spark.createDataFrame(
         [update(7, "SO7", dt.date(2011, 6, 1), 2, 5), update(7, "SO7", dt.date(2011, 6, 1), 3, 5)],
         schemas.ORDER_LINE_UPDATES,
     )
     with pytest.raises(checks.ConstraintViolation):
         load.update_merge(spark, None, wh.root, updates=updates)
-    assert wh.manifest().version == before
+    assert wh.manifest() == before and wh.read_stage().count() == 1
 
 
 def test_dates_outside_the_calendar_are_rejected_not_merged(spark, scratch):

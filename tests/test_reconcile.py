@@ -6,9 +6,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.functions import text
 from salesmart.operators import joins
 from salesmart.plans import entrypoints as jobs
 from salesmart.plans import load, reorder
+from salesmart.sources import schemas
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -39,6 +41,11 @@ def test_repair_leaves_one_current_row_per_customer_and_every_sale(spark, data_r
     after, repaired = wh.read("dim_customer"), wh.read("fact_sales")
     assert result.counts["moved"] == fact.where("customer_key = 1").count() > 0
     assert after.count() == before.select("customer_id").distinct().count() < before.count()
+    source = spark.read.parquet(f"{sources}/source_customers.parquet")
+    copied = ["customer_id", "full_name", "email_address", "city", "country"]
+    fitting = source.where(~text.any_too_long(schemas.CUSTOMER_TEXT_LIMITS)).select(copied)
+    current = after.select(copied).join(fitting, "customer_id", "left_semi")
+    assert current.count() > 0 and current.exceptAll(fitting).count() == 0
     assert repaired.join(after, "customer_key", "left_anti").count() == 0
     assert repaired.agg(F.count("*"), F.sum("sales_amount")).first() == fact.agg(F.count("*"), F.sum("sales_amount")).first()
     assert not load.repair_customers(spark, sources, wh.root).published
@@ -74,13 +81,16 @@ def test_join_with_hot_and_null_keys_equals_the_plain_join(spark, how):
 
 
 def test_changed_source_files_are_noticed(spark, data_root, tmp_path):
-    sources = tmp_path / "sources"
-    shutil.copytree(f"{data_root}/sf0.001", sources)
+    sources, replaced = tmp_path / "sources", tmp_path / "replaced"
+    for folder in (sources, replaced):
+        folder.mkdir()
+        for name in schemas.SOURCE_SCHEMAS:
+            if (folder, name) != (replaced, "source_customers"):
+                shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
     before = jobs.customer_dimension_load(spark, str(sources)).count()
-    dim = spark.read.parquet(f"{data_root}/sf0.001/source_customers.parquet")
-    extra = dim.limit(1).withColumn("customer_id", F.lit(999_999_999).cast("long")).withColumn("full_name", F.lit("New"))
-    dim.unionByName(extra).write.parquet(str(tmp_path / "more"))
-    (sources / "source_customers.parquet").chmod(0o644)
-    shutil.move(sources / "source_customers.parquet", tmp_path / "earlier.parquet")
-    shutil.move(tmp_path / "more", sources / "source_customers.parquet")
+    customers = spark.read.parquet(f"{data_root}/sf0.001/source_customers.parquet")
+    extra = customers.limit(1).withColumn("customer_id", F.lit(999_999_999).cast("long")).withColumn("full_name", F.lit("New"))
+    customers.unionByName(extra).write.parquet(str(replaced / "source_customers.parquet"))
+    sources.rename(tmp_path / "earlier")
+    replaced.rename(sources)
     assert jobs.customer_dimension_load(spark, str(sources)).count() == before + 1

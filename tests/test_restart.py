@@ -77,11 +77,13 @@ def test_first_load_after_creating_the_warehouse_keeps_customer_keys(spark, data
     assert earlier.exceptAll(wh.read("dim_customer").select(earlier.columns)).count() == 0
 
 
-def test_files_are_published_whole_and_once(spark, tmp_path):
-    path = f"{tmp_path}/manifest/1.json"
-    assert storage.create_text(spark, path, "first") and not storage.create_text(spark, path, "second")
-    assert storage.read_text(spark, path) == "first"
-    assert storage.list_names(spark, f"{tmp_path}/manifest") == ["1.json"]
+def test_the_pointer_file_is_replaced_whole(spark, tmp_path):
+    path = f"{tmp_path}/warehouse/current.json"
+    assert storage.read_text(spark, path) is None
+    for text in ("first", "second"):
+        storage.replace_text(spark, path, text)
+        assert storage.read_text(spark, path) == text
+    assert storage.list_names(spark, f"{tmp_path}/warehouse") == ["current.json"]
 
 
 def test_stage_retry_stages_each_line_once(spark, data_root, tmp_path):
