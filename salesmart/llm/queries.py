@@ -7,18 +7,21 @@ operator to a whole table, and returns a compact result per row.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from . import bpe, decontaminate, embeddings, html_text, quality, secret_scan, sharding, simhash, toxicity
+from . import bpe, decontaminate, embeddings, html_text, merkle, quality, secret_scan, sharding, simhash, toxicity, whitening
+from .stored import stored
 
 SHARDS = 16
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
 TOKENIZER = "word_bpe_49k.json"
+COMPONENTS, GRID_STEPS, GRID_ORIGIN = 32, 64, 1_000_000
 
 
 def table(spark: SparkSession, sources: str, name: str) -> DataFrame:
@@ -102,3 +105,36 @@ def token_round_trip(spark: SparkSession, sources: str, tokenizers: str | None =
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return bpe.round_trip(table(spark, sources, "documents"), f"{folder}/{TOKENIZER}")
+
+
+def whitened_embeddings(spark: SparkSession, sources: str) -> DataFrame:
+    """Every vector on up to 32 principal components with variance one, a row per vector and component."""
+    vectors = table(spark, sources, "embeddings").select("vec_id", whitening.on_grid(F.col("embedding"), GRID_STEPS, GRID_ORIGIN).alias("grid"))
+    found = whitening.whiten(vectors, vector_col="grid", components=COMPONENTS)
+    each = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.col("rows").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        F.col("of.whitened").alias("whitened"), F.col("of.explained").alias("explained"), "identity_error",
+    )
+
+
+def tamper_checks(spark: SparkSession, sources: str) -> DataFrame:
+    """Proof of every document in the corpus manifest, tried on a third of the texts after a change of letter case.
+
+    ``folded_root`` is the root that the presented row and its proof lead to; ``verified`` says whether it is the manifest's.
+    """
+    changed = F.translate("text", ascii_uppercase, ascii_lowercase)
+    fields = ["doc_id", "source", "lang", "n_chars"]
+
+    def leaf(text: Column) -> Column:
+        return merkle.leaf_digest(*map(F.col, fields), text)
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = table(spark, sources, "documents").select(
+        "doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(tampered, leaf(changed)).alias("presented")
+    )
+    proved = merkle.prove(stored(leaves, "corpus-leaves"))
+    folded = merkle.fold(F.coalesce("presented", "leaf"), F.col("proof"))
+    siblings = F.array_join(F.transform("proof", lambda step: step["siblings"]), "")
+    rows = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
