@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from . import bpe, decontaminate, embeddings, html_text, merkle, quality, secret_scan, sharding, simhash, toxicity, whitening
+from . import bpe, decontaminate, embeddings, html_text, merkle, pii, quality, secret_scan, sharding, simhash, toxicity, whitening
 from .stored import stored
 
 SHARDS = 16
@@ -52,6 +52,15 @@ def secrets_in_documents(spark: SparkSession, sources: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, sources: str) -> DataFrame:
+    """Counts of the strictly written mail, network, card and phone numbers of every document, and the places of all found."""
+    found = pii.find_personal_data(table(spark, sources, "documents"), pii.fit())
+    strict = F.filter("spans", lambda span: span["strict"])
+    counts = [F.size(F.filter(strict, lambda span: span["kind"] == F.lit(kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    base = secret_scan.as_digest_text(strict).cast("binary")
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), secret_scan.as_digest_text(F.col("spans")).alias("spans"))
+
+
 def linked_embeddings(spark: SparkSession, sources: str) -> DataFrame:
     """Number of close neighbours and group of every vector."""
     return embeddings.near_duplicates(table(spark, sources, "embeddings"))
