@@ -67,3 +67,9 @@ def to_date_value(value: dt.date | str | None) -> dt.date | None:
     if isinstance(value, dt.datetime):
         raise TypeError("date parameters take dates, not timestamps")
     return dt.date.fromisoformat(str(value))
+
+
+def as_instant(column: str) -> Column:
+    """A time without a zone as the instant it is in UTC, whatever the session's zone: event times must be instants."""
+    seconds = F.unix_date(F.to_date(column)).cast("long") * 86400 + F.hour(column) * 3600 + F.minute(column) * 60
+    return F.timestamp_micros(seconds * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(column)) * 1_000_000).cast("long"))

@@ -24,7 +24,9 @@ from ..operators.checks import ConstraintViolation
 from ..session import checkpoint_root
 from ..sources import readers, schemas, storage, writers
 from ..sources.warehouse import Warehouse
-from . import analytics, approx, calendar, extract, forecast, identity, load, profiling, quality, reconcile, reorder, reports
+from . import (
+    analytics, approx, baskets, calendar, cards, extract, forecast, identity, load, pricing, profiling, quality, reconcile, reorder, reports, waiting,
+)
 
 log = logging.getLogger(__name__)
 
@@ -418,6 +420,12 @@ def sales_kpis(spark: SparkSession, sources_dir: str) -> DataFrame:
     return reports.sales_kpis(_report(spark, sources_dir)[1])
 
 
+def report_subtotals(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Report revenue, units, orders and customers for every combination of category, country and year."""
+    t = _tables(spark, sources_dir)
+    return reports.report_subtotals(t["fact_sales"], t["dim_customer"], t["dim_product"])
+
+
 def report_previews(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Headline figures of the report's three preview runs: all, one customer, one category."""
     t = _tables(spark, sources_dir)
@@ -489,6 +497,52 @@ def products_bought_together(spark: SparkSession, sources_dir: str) -> DataFrame
     return analytics.products_bought_together(_tables(spark, sources_dir)["fact_sales"])
 
 
+def time_to_next_order(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """How long customers take to order again, up to 2014-12-31, with those counted who have not done so yet."""
+    return waiting.time_to_next_order(_tables(spark, sources_dir)["fact_sales"])
+
+
+def sales_price_audit(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Every sale against the list price of its order date."""
+    t = _tables(spark, sources_dir)
+    return pricing.sales_price_audit(t["fact_sales"], t["dim_product"], readers.read_named(spark, sources_dir, "product_prices"))
+
+
+def withdrawal_reversals(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Reversals of the sales that the source has withdrawn, booked as a table of the warehouse; a rerun replaces them."""
+    wh = _forked(spark, sources_dir, "reversals", merged_state(spark, sources_dir), after_merge=True)
+    load.book_reversals(spark, sources_dir, wh.root)
+    return wh.read("sales_reversals")
+
+
+def monthly_sales_statement(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Net revenue per month: orders, less withdrawn sales, plus shop sales at the prices of their day."""
+    return pricing.monthly_sales_statement(
+        _tables(spark, sources_dir)["fact_sales"],
+        withdrawal_reversals(spark, sources_dir),
+        readers.read_named(spark, sources_dir, "shop_sales"),
+        readers.read_named(spark, sources_dir, "product_prices"),
+    )
+
+
+def frequent_product_sets(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Sets of three or more products that shop customers often buy together."""
+    checkpoint_root(spark)
+    return baskets.frequent_product_sets(readers.read_named(spark, sources_dir, "shop_sales"))
+
+
+def product_recommendations(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Ten products for each loyalty card, learnt from shop purchases up to 2014-09-30."""
+    checkpoint_root(spark)
+    return baskets.product_recommendations(readers.read_named(spark, sources_dir, "shop_sales"))
+
+
+def loyalty_card_match(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Source customers behind the loyalty cards, with up to two typing errors in name and city."""
+    checkpoint_root(spark)
+    return cards.loyalty_card_match(readers.read_named(spark, sources_dir, "loyalty_cards"), readers.source_customers(spark, sources_dir))
+
+
 def daily_sales_running_total(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Daily revenue with its running total within each year."""
     return analytics.daily_sales_running_total(_tables(spark, sources_dir)["fact_sales"])

@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from ..functions import dates, money, text
 from ..operators import checks, joins, keys, lookup, merge
 from ..sources import readers, schemas, writers
-from ..sources.warehouse import WHOLE, Manifest, Warehouse, id_range, new_run_id
-from . import calendar, dimensions, extract
+from ..sources.warehouse import WHOLE, Manifest, Warehouse, id_range, new_run_id, reload_table
+from . import calendar, dimensions, extract, pricing
 
 log = logging.getLogger(__name__)
 
@@ -554,6 +554,19 @@ def repair_customers(spark: SparkSession, sources_dir: str, root: str) -> LoadRe
     return LoadResult(run_id, manifest, {"moved": moved}, {})
 
 
+def book_reversals(spark: SparkSession, sources_dir: str, root: str) -> Manifest:
+    """Book a reversal for every sale that the source has withdrawn.
+
+    The reversals are a table of their own and replaced as a whole, so the fact stays as it is, and a
+    second run books nothing twice.
+    """
+    wh = Warehouse(spark, root)
+    reversals = pricing.withdrawal_reversals(
+        wh.read("fact_sales"), readers.read_named(spark, sources_dir, "line_withdrawals"), readers.order_line_updates(spark, sources_dir)
+    )
+    return reload_table(wh, "sales_reversals", reversals)
+
+
 def merge_change_log(spark: SparkSession, result: LoadResult) -> DataFrame:
     """One action label per line the merge inserted or updated."""
     path = result.outputs.get("changes")

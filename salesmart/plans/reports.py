@@ -92,14 +92,7 @@ def report_base(
     fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, params: ReportParameters = ReportParameters()
 ) -> DataFrame:
     """The filtered, unsorted line-level base that every report output derives from."""
-    lines = filter_date_range(fact, params.start_date, params.end_date)
-    lines = filter_customer(lines, params.customer_key)
-    customers = dim_customer.select(F.col("customer_key").alias("_customer"), "full_name")
-    products = dim_product.select(F.col("product_key").alias("_product"), "product_category")
-    joined = joins.spread_join(lines, customers, "customer_key", "_customer", "inner")
-    joined = joins.spread_join(joined, products, "product_key", "_product", "inner")
-    joined = filter_category(joined, params.category)
-    return joined.select(
+    return report_lines(fact, dim_customer, dim_product, params).select(
         "source_sales_order_detail_id",
         "full_name",
         "product_category",
@@ -111,6 +104,19 @@ def report_base(
     )
 
 
+def report_lines(
+    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, params: ReportParameters = ReportParameters()
+) -> DataFrame:
+    """The report's lines with all columns of the fact, the customer's name and country, and the category."""
+    lines = filter_date_range(fact, params.start_date, params.end_date)
+    lines = filter_customer(lines, params.customer_key)
+    customers = dim_customer.select(F.col("customer_key").alias("_customer"), "full_name", "country")
+    products = dim_product.select(F.col("product_key").alias("_product"), "product_category")
+    joined = joins.spread_join(lines, customers, "customer_key", "_customer", "inner")
+    joined = joins.spread_join(joined, products, "product_key", "_product", "inner")
+    return filter_category(joined, params.category)
+
+
 def sales_overview(base: DataFrame) -> DataFrame:
     """The line-level table, ordered by order date, then customer name."""
     return base.orderBy(
@@ -159,6 +165,29 @@ def sales_kpis(base: DataFrame) -> DataFrame:
     )
 
 
+def report_subtotals(
+    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, params: ReportParameters = ReportParameters()
+) -> DataFrame:
+    """Revenue, units, orders and customers for every combination of category, country and order year.
+
+    ``by_category``, ``by_country`` and ``by_year`` tell which of the three a row is broken down by, so a
+    missing category stays apart from the total over all categories. Lines are first added up per order and
+    combination; only these sums are spread over the eight levels.
+    """
+    keys = ["product_category", "country", "order_year"]
+    lines = report_lines(fact, dim_customer, dim_product, params).withColumn("order_year", F.year("order_date"))
+    orders = lines.groupBy(*keys, "sales_order_number", "customer_key").agg(F.sum("sales_amount").alias("amount"), F.sum("order_qty").alias("qty"))
+    levels = orders.cube(*keys).agg(
+        *[(F.grouping(key) == 0).alias(f"by_{name}") for key, name in zip(keys, ("category", "country", "year"))],
+        F.sum("amount").cast("decimal(29,4)").alias("revenue"), F.sum("qty").alias("units"),
+        F.count_distinct("sales_order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"),
+    ).select("by_category", "by_country", "by_year", *keys, "revenue", "units", "orders", "customers")
+    # Without any line, Spark gives no level at all; the grand total is there nevertheless.
+    nothing = fact.sparkSession.createDataFrame([(False,) * 3 + (None,) * 5 + (0, 0)], levels.schema)
+    figures = [F.max(c).alias(c) for c in ("revenue", "units", "orders", "customers")]
+    return levels.unionByName(nothing).groupBy("by_category", "by_country", "by_year", *keys).agg(*figures)
+
+
 def report_previews(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Headline figures of the three preview runs: all sales, one customer, one category."""
     wholesale = (

@@ -41,8 +41,8 @@ def source_path(sources_dir: str, name: str) -> str:
 
 
 def read_named(spark: SparkSession, sources_dir: str, name: str) -> DataFrame:
-    """Read one of the six named operational tables from a folder of Parquet files."""
-    return read_source(spark, source_path(sources_dir, name), schemas.SOURCE_SCHEMAS[name])
+    """Read one of the named operational tables from a folder of Parquet files."""
+    return read_source(spark, source_path(sources_dir, name), (schemas.SOURCE_SCHEMAS | schemas.OTHER_SCHEMAS)[name])
 
 
 def order_lines(spark: SparkSession, sources_dir: str) -> DataFrame:

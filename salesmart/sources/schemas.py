@@ -79,6 +79,41 @@ CUSTOMER_DIM = _schema(
     ("created_at", T.TimestampNTZType(), True),
 )
 
+PRODUCT_PRICES = _schema(
+    ("price_id", T.LongType(), True),
+    ("product_id", T.LongType(), True),
+    ("list_price", MONEY, True),
+    ("valid_from", T.DateType(), True),
+)
+
+ORDER_STATUS_EVENTS = _schema(
+    ("sales_order_id", T.LongType(), True),
+    ("status", T.IntegerType(), True),
+    ("changed_ts", T.TimestampNTZType(), True),
+)
+
+LINE_WITHDRAWALS = _schema(
+    ("sales_order_detail_id", T.LongType(), True),
+    ("withdrawn_ts", T.TimestampNTZType(), True),
+    ("reason", T.StringType(), True),
+)
+
+LOYALTY_CARDS = _schema(
+    ("card_id", T.LongType(), True),
+    ("holder_name", T.StringType(), True),
+    ("city", T.StringType(), True),
+    ("issued_ts", T.TimestampNTZType(), True),
+)
+
+SHOP_SALES = _schema(
+    ("receipt_id", T.LongType(), True),
+    ("card_id", T.LongType(), True),
+    ("product_id", T.LongType(), True),
+    ("quantity", T.IntegerType(), True),
+    ("sold_ts", T.TimestampNTZType(), True),
+)
+
+#: Sources of the warehouse load.
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES,
     "order_headers": ORDER_HEADERS,
@@ -88,6 +123,15 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "customer_dim": CUSTOMER_DIM,
 }
 
+#: Sources that are read beside the warehouse.
+OTHER_SCHEMAS: dict[str, T.StructType] = {
+    "product_prices": PRODUCT_PRICES,
+    "order_status_events": ORDER_STATUS_EVENTS,
+    "line_withdrawals": LINE_WITHDRAWALS,
+    "loyalty_cards": LOYALTY_CARDS,
+    "shop_sales": SHOP_SALES,
+}
+
 # ---------------------------------------------------------------- warehouse
 
 DIM_CUSTOMER = CUSTOMER_DIM
@@ -151,6 +195,15 @@ FACT_SALES = _schema(
     ("sales_amount", MONEY, True),
 )
 
+# Sales that the source withdrew after they were loaded, with their signs turned.
+SALES_REVERSALS = _schema(
+    ("source_sales_order_detail_id", T.LongType(), True),
+    ("order_date", T.DateType(), True),
+    ("withdrawn_ts", T.TimestampNTZType(), True),
+    ("reversal_qty", T.IntegerType(), True),
+    ("reversal_amount", MONEY, True),
+)
+
 # Reject layouts of the two lookups: delimited text, no header row.
 CUSTOMER_REJECTS = _schema(
     ("order_date", T.TimestampNTZType(), True),
@@ -199,6 +252,7 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "dim_product": DIM_PRODUCT,
     "fact_sales": FACT_SALES,
     "stage": STAGE,
+    "sales_reversals": SALES_REVERSALS,
 }
 
 # Column length limits of the warehouse, in Unicode code points.

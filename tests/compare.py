@@ -8,7 +8,9 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ["order_lines", "order_headers", "order_line_updates", "source_customers", "source_products", "customer_dim"]
+from salesmart.sources import schemas
+
+SOURCE_TABLES = [*schemas.SOURCE_SCHEMAS, *schemas.OTHER_SCHEMAS]
 
 
 def duck(sources_dir: str) -> duckdb.DuckDBPyConnection:
