@@ -1,5 +1,7 @@
 """Benchmark items in documents: verbatim, with other values, and texts that only look alike. All texts are made up."""
 
+import random
+
 from salesmart.llm.decontaminate import find_passages
 
 QUESTION = "A train leaves Boston with 40 passengers and travels for 3 hours. How many passengers from Boston remain after 12 leave the train?"
@@ -28,7 +30,7 @@ def test_items_are_found_also_with_other_values(spark):
         spark.createDataFrame([(*row, 0) for row in documents], "doc_id long, text string, item_id int"),
         spark.createDataFrame(benchmark, "item_id long, text string"),
     ).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (5, 2), (8, 2), (10, 6)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (5, 2), (8, 2), (10, 6)]  # (9) goes on after item 4
     changed = {r.doc_id: r.changed_slots for r in found}
     assert changed[1] == 0 and changed[2] == 3
 
@@ -71,3 +73,48 @@ def test_items_with_the_same_words_and_other_equal_values_keep_their_copies(spar
     pairs = {(r.doc_id, r.item_id) for r in found}
     assert {(1, 1), (2, 2), (3, 2), (4, 1)} <= pairs
     assert not pairs & {(2, 1), (3, 1)} and 3 not in {item for _, item in pairs}
+
+
+def test_a_preamble_that_many_items_share_is_no_sign_of_them(spark):
+    preamble = "Read the following passage with care and then choose the one answer that fits it best of all."
+    nouns = "river mountain castle garden market harbour bridge forest island tower village desert".split()
+    items = [(i, f"{preamble} Who built the old {a} beside the {b} and why did nobody ever thank him?") for i, (a, b) in enumerate((a, b) for a in nouns for b in nouns if a != b)]
+    documents = [(i, f"{preamble} Here is text number {i} about something else.") for i in range(200)] + [(500, f"So. {items[7][1]} Well."), (501, preamble)]
+    found = find_passages(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {500} and 7 in {r.item_id for r in found} and len(found) < 30
+
+
+def test_short_items_are_found_as_sentences_of_their_own(spark):
+    documents = [(1, "A quiz. What is love? Nobody knows."), (2, "He asked what is love worth"), (3, "what is love"), (4, "今天。天是什么？好"), (5, "今天天是什么好"), (6, "!"), (7, "")]
+    items = [(1, "What is love?"), (2, "天是什么？"), (3, "..."), (4, "")]
+    found = find_passages(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (3, 1), (4, 2)]
+
+
+def test_passages_equal_a_search_for_every_run_of_words(spark):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randrange(8, 40)))) for i in range(40)]
+
+    def document() -> str:
+        _, item = rng.choice(items)
+        parts = item.split()
+        start = rng.randrange(len(parts))
+        return " ".join(rng.choices(words, k=rng.randrange(30)) + parts[start : start + rng.randrange(40)] + rng.choices(words, k=9))
+
+    documents = [(i, document()) for i in range(300)]
+    found = find_passages(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+
+    def held(text: str, item: str) -> bool:
+        parts = item.split()
+        windows = len(parts) - 7
+        need = min(6, -(-windows // 2))  # so many windows of eight words, at their places in the item
+        at = {}
+        text = text.split()
+        for i in range(len(text) - 7):
+            for j in range(windows):
+                if text[i : i + 8] == parts[j : j + 8]:
+                    at.setdefault(i - j, set()).add(j)
+        return any(len(places) >= need for places in at.values())
+
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(d, i) for d, text in documents for i, item in items if held(text, item)}

@@ -1,6 +1,6 @@
 """Main texts of pages and conversations without quotations. All pages and messages are made up."""
 
-from salesmart.llm.html_text import extract, main_text
+from salesmart.llm.html_text import extract, lines_of, main_text
 from salesmart.llm.quotations import link_replies
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
@@ -18,6 +18,31 @@ def test_article_without_what_stands_around_it():
     assert main_text((PAGE % ("div", "div")).replace("<div>", '<div class="post">')) == TEXT
 
 
+def test_class_words_decide_only_where_they_say_it_plainly():
+    article = """<article><h1>Shares</h1><p class="share-price">The price rose to 12 euros.</p><p id="notice-of-meeting">Owners meet
+    in May.</p><div class="share-buttons">Post this</div><div class="comment-list"><p>%s</p></div><p>The end.</p></article>"""
+    assert main_text(article % ("A long comment by a reader. " * 40)) == "Shares\n\nThe price rose to 12 euros.\n\nOwners meet in May.\n\nThe end."
+
+
+def test_the_element_with_most_text_holds_the_article():
+    cards = "".join(f"<article><h3>Story {i}</h3><p>A short teaser for story {i}.</p></article>" for i in range(4))
+    body = "<h1>Title</h1><p>The first paragraph of the story is long enough.</p><p>So is the second one, which ends it here.</p>" * 3
+    expected = "\n\n".join(["Title", "The first paragraph of the story is long enough.", "So is the second one, which ends it here."] * 3)
+    assert main_text(f"<body>{cards}<main>{body}</main>{cards}</body>") == expected
+    assert main_text(f"<body><div class='post'>{body}</div><section>{cards}</section></body>") == expected
+
+
+def test_line_blocks_find_the_text_where_no_element_is_named():
+    first, last = "A short start.", "A short end."
+    middle = "The body of this story is one long paragraph that says a great deal about very little, as stories may."
+    page = f"""<body><div><a href="/">Home</a> <a href="/n">News</a></div><div>Site of the day</div><div id="x"><p>{first}</p>
+    <div class="ad">Buy now, buy more, and buy again before the end of the day or of the week</div><p>{middle}</p><p>{middle}</p><nav><a href="/2">Next</a></nav>
+    <p>{last}</p></div><div>Made in 2020</div></body>"""
+    assert main_text(page) == "\n\n".join([first, middle, middle, last])
+    every_line = [line.text for line in lines_of(page)[0]]
+    assert "Site of the day" in every_line and "Made in 2020" in every_line  # only the windows tell them from the story
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "u"), (2, "", "u"), (2, "", "u"), (3, "only text", None), (4, "<p>open <b>tags", "u"), (5, "<<p a='>x</p>", "u")]
     pages += [(6, "<article>" + "<p>word</p>" * 50_000 + "</article>", "u"), (None, "<nav>x", "u")]
