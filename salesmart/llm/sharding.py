@@ -3,8 +3,9 @@
 Equal texts form an atomic group that no cut may part. Groups are ordered by a hash
 of their text, in a fixed number of cells of neighbouring hashes. Over the cells'
 sizes, a binary search finds the smallest capacity for which a greedy pass, filling
-one shard after the other, needs no more shards than there are; the cuts of that pass
-are the shards. A cell larger than an even share fills a shard of its own.
+one shard after the other, needs no more shards than there are. Within that capacity each
+cut is made where the shard comes closest to an even share of what is left, so the last
+shard is no remainder. A cell larger than an even share fills a shard of its own.
 
 Everything is DataFrame expressions. The search runs over one row that holds the
 sizes of all cells, however many texts there are. Places within a shard come from
@@ -81,15 +82,35 @@ def shard_of_cells(sizes: DataFrame, shards: int) -> DataFrame:
     split = _with_own_shards(row, shards).checkpoint()
     sized = split.withColumn("capacity", _capacity(shards - F.size("alone"))).checkpoint()
 
-    def cut(state: Column, cell: Column) -> Column:
+    open_shards = shards - F.size("alone")
+
+    def pack(state: Column, cell: Column) -> Column:
         full = state["load"] + cell["bytes"] > F.col("capacity")
         return F.struct(
             F.when(full, cell["bytes"]).otherwise(state["load"] + cell["bytes"]).alias("load"),
+            F.when(full, F.array_append(state["firsts"], state["last"])).otherwise(state["firsts"]).alias("firsts"),
+            cell["cell"].alias("last"),
+        )
+
+    def cut(state: Column, cell: Column) -> Column:
+        left = open_shards - F.size(state["cuts"]) - 1  # shards after this one
+        share = (F.col("total") - state["gone"]) / (left + 1)
+        rest_fits = (left > 0) & (cell["cell"] >= F.coalesce(F.try_element_at("firsts", F.greatest(left, F.lit(1))), F.lit(-1)))
+        closer = share - state["load"] <= state["load"] + cell["bytes"] - share
+        full = (state["load"] + cell["bytes"] > F.col("capacity")) | (rest_fits & closer & (state["load"] > 0))
+        return F.struct(
+            F.when(full, cell["bytes"]).otherwise(state["load"] + cell["bytes"]).alias("load"),
+            F.when(full, state["gone"] + state["load"]).otherwise(state["gone"]).alias("gone"),
             F.when(full, F.array_append(state["cuts"], cell["cell"])).otherwise(state["cuts"]).alias("cuts"),
         )
 
-    start = F.struct(F.lit(0).cast("long").alias("load"), F.array().cast("array<int>").alias("cuts"))
-    cuts = sized.select("alone", "rest", F.aggregate("rest", start, cut, lambda s: s["cuts"]).alias("cuts")).checkpoint()
+    nothing, no_cells = F.lit(0).cast("long"), F.array().cast("array<int>")
+    # From the end: the first cell from which on all cells fit into one shard, two shards, and so on.
+    packed = F.aggregate(F.reverse("rest"), F.struct(nothing.alias("load"), no_cells.alias("firsts"), F.lit(0).alias("last")), pack, lambda s: s["firsts"])
+    total = F.aggregate("rest", nothing, lambda s, c: s + c["bytes"])
+    bounded = sized.select("alone", "rest", "capacity", packed.alias("firsts"), total.alias("total")).checkpoint()
+    start = F.struct(nothing.alias("load"), nothing.alias("gone"), no_cells.alias("cuts"))
+    cuts = bounded.select("alone", "rest", F.aggregate("rest", start, cut, lambda s: s["cuts"]).alias("cuts")).checkpoint()
     own = cuts.select(F.posexplode("alone").alias("shard", "cell")).select("cell", "shard")
     shared = cuts.select("alone", "cuts", F.explode("rest.cell").alias("cell")).select(
         "cell", (F.size("alone") + F.size(F.filter("cuts", lambda c: c <= F.col("cell")))).alias("shard")

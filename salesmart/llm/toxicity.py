@@ -49,6 +49,38 @@ def telling_terms(texts: list[np.ndarray], labels: np.ndarray, size: int, least_
     return (both >= least_texts) & (apart >= least_deviation * spread)
 
 
+def telling_together(texts: list[np.ndarray], labels: np.ndarray, size: int, most_terms: int, least_texts: int, least_deviation: float) -> np.ndarray:
+    """For each hash, whether it tells something beside another term: an insult beside a group's name, say.
+
+    Of the texts that hold one term, the toxic ones must hold the other clearly more or less often than the rest. All
+    pairs of the ``most_terms`` most frequent terms are tried.
+    """
+    found = np.zeros(size, bool)
+    counts = np.zeros(size, int)
+    for terms in texts:
+        counts[terms] += 1
+    frequent = np.argsort(-counts, kind="stable")[:most_terms]
+    frequent = np.sort(frequent[counts[frequent] >= 2 * least_texts])
+    place = np.full(size, -1)
+    place[frequent] = np.arange(len(frequent))
+    together = []
+    for label in (0, 1):
+        of_label = [place[terms] for terms, known in zip(texts, labels) if known == label]
+        held = np.zeros((len(of_label), len(frequent)), np.float32)
+        for row, at in enumerate(of_label):
+            held[row, at[at >= 0]] = 1
+        together.append(held.T @ held)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        alone = [np.diag(both)[:, None] for both in together]
+        share = (together[0] + together[1]) / (alone[0] + alone[1])
+        spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / alone[0] + 1 / alone[1]))
+        apart = np.abs(together[1] / alone[1] - together[0] / alone[0])
+    pairs = (np.minimum(*alone) >= least_texts) & (apart >= least_deviation * spread)
+    np.fill_diagonal(pairs, False)
+    found[frequent[pairs.any(0) | pairs.any(1)]] = True
+    return found
+
+
 def train(
     texts: list[np.ndarray],
     labels: np.ndarray,
@@ -59,16 +91,20 @@ def train(
     passes: int = 8,
     least_texts: int = 3,
     least_deviation: float = 4.0,
+    paired_terms: int = 1024,
+    least_pair_texts: int = 10,
+    least_pair_deviation: float = 7.0,
 ) -> ToxicityModel:
     """Fit on the distinct terms of labelled texts with per-weight step sizes.
 
-    Terms are left out if they occur in fewer than ``least_texts`` texts, or about as often
-    in toxic texts as in others (less than ``least_deviation`` standard deviations apart):
-    a long text holds hundreds of them, whose pairs would drown those that tell something.
+    Terms are left out if they tell nothing, neither alone (in ``least_texts`` texts or more, and ``least_deviation``
+    standard deviations apart between toxic texts and others) nor together with another term: a long text holds
+    hundreds of them, whose pairs would drown those that do.
     """
     rng = np.random.default_rng(11)
     size = 1 << bits
     seen = telling_terms(texts, labels, size, least_texts, least_deviation)
+    seen |= telling_together(texts, labels, size, paired_terms, least_pair_texts, least_pair_deviation)
     weights, vectors = np.zeros(size), rng.normal(0, 0.01, (size, factors)) * seen[:, None]
     weight_steps, vector_steps = np.ones(size), np.ones((size, factors))
     bias, bias_steps = 0.0, 1.0
@@ -101,6 +137,7 @@ def fit(
 def score(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``doc_id``, ``score``) per row: the chance that the text is toxic.
 
-    A null text counts as empty, a null id stays null, other columns are not looked at.
+    A null text counts as empty, a null id stays null, repeated rows are kept, other columns are not looked at, and an
+    empty table gives an empty result.
     """
     return score_terms(documents, model, id_col, text_col)

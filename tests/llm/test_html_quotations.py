@@ -1,5 +1,6 @@
 """Main texts of pages and conversations without quotations. All pages and messages are made up."""
 
+from salesmart.llm import quotations
 from salesmart.llm.html_text import extract, lines_of, main_text
 from salesmart.llm.quotations import link_replies
 
@@ -79,3 +80,19 @@ def test_replies_are_linked_and_quotations_removed(spark):
         (2, 2): (None, 2, ""),
     }
     assert link_replies(spark.createDataFrame([], "conv_id long, turn long, text string")).collect() == []
+
+
+def test_rewrapped_passages_and_repeated_answers_find_the_right_message(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "BLOCK", 4)
+    long = "We should move the meeting to Friday because half of the team travels on Thursday. Is that fine with you?"
+    messages = [
+        (0, long), (1, "Yes."), (2, "And the room?"), (3, "Yes."),
+        (4, "> Yes.\nThanks"),  # the latest one
+        (5, "On Monday Ann wrote:\n> We should move the meeting to\n> Friday because half of the team\n> travels on Thursday.\nNo problem"),
+        (6, "> half of the team travels\n\nWho?"),  # words from within a sentence are not found
+        (7, "> Yes.\n> And the room?\nThe large one"),  # most words are from turn 2
+        (12, "> Yes.\nLate"),  # three blocks later
+    ]
+    rows = quotations.link_replies(spark.createDataFrame([(1, *m) for m in messages], "conv_id long, turn long, text string")).collect()
+    assert {r.turn: r.reply_to for r in rows} == {0: None, 1: None, 2: None, 3: None, 4: 3, 5: 0, 6: None, 7: 2, 12: 3}
+    assert {r.turn: (r.quoted, r.linked) for r in rows if r.turn > 3} == {4: (1, 1), 5: (1, 1), 6: (1, 0), 7: (1, 1), 12: (1, 1)}

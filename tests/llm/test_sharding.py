@@ -28,6 +28,7 @@ def test_capacity_is_the_smallest_possible(spark, seed):
     for cell, shard in placed.items():
         loads[shard] += sizes[cell]
     assert max(loads.values()) == _smallest_capacity(sizes, 4)
+    assert min(loads.values()) > 0.6 * max(loads.values())
     assert [placed[c] for c in range(12)] == sorted(placed.values())
 
 
@@ -47,7 +48,7 @@ def test_shards_are_even_whole_and_keep_equal_texts_together(spark, monkeypatch)
     assert all(len(shards) == 1 for shards in of_text.values())
     assert all(sorted(r.slot for r in held) == list(range(len(held))) for held in by_shard.values())
     loads = [sum(r.size for r in held) for held in by_shard.values()]
-    assert len(loads) == 8 and max(loads) < 1.1 * sum(loads) / 8
+    assert len(loads) == 8 and max(loads) < 1.1 * sum(loads) / 8 and min(loads) > 0.9 * sum(loads) / 8
 
 
 def test_a_group_above_an_even_share_has_its_own_shard(spark):

@@ -35,3 +35,16 @@ def test_pairs_of_terms_can_tell_what_single_terms_cannot():
         labels += [label] * 200
     model = toxicity.train(texts, np.array(labels), bits=8, passes=20)
     assert model.score(np.array([3, 5])) > 0.8 > 0.2 > max(model.score(a), model.score(b), model.score(other))
+
+
+def test_a_pair_with_no_telling_term_is_learnt():
+    rng = np.random.default_rng(9)
+    texts, labels = [], []
+    for row in range(2000):  # each of the terms 3 and 5 is in half of the texts of either label
+        first, toxic = rng.integers(0, 2), row % 2
+        second = first if toxic else 1 - first
+        terms = [3] * int(first) + [5] * int(second)
+        texts.append(np.unique(np.concatenate([np.array(terms, int), rng.integers(20, 200, 8)])))
+        labels.append(toxic)
+    model = toxicity.train(texts[:1500], np.array(labels[:1500]), bits=8)
+    assert roc_auc(np.array(labels[1500:]), np.array([model.score(terms) for terms in texts[1500:]])) > 0.9
