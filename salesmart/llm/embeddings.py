@@ -4,7 +4,7 @@ A vector is rotated at random (sign flips and fast Hadamard transforms) and hash
 the axis it lies closest to, with its sign. Two such hashes name a bucket of a table.
 Every vector goes into the few buckets of each table that it fits best, so near vectors
 that a border parts still meet. Pairs that share a bucket are verified by their cosine
-in double precision. With the standard tables and probes, 99.9 % of the pairs whose
+in double precision. With the standard tables and probes, 99.7 % of the pairs whose
 cosine is exactly 0.9 meet, and nearly all closer ones.
 
 Equal vectors are one member with a count. Buckets are compared in blocks of bounded
@@ -20,11 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.components import connected_components
 from ..session import checkpoint_root
+from .stored import stored
 
-TABLES, PROBES = 6, 4
+TABLES, PROBES = 4, 4
 #: Choices of the closest axes of the two hashes of a table, of which the best ones are probed.
 CHOICES = np.array([(0, 0), (0, 1), (1, 0), (1, 1), (0, 2), (2, 0)])
 #: Most members of a bucket's block; two blocks are compared at a time.
@@ -69,7 +71,8 @@ def bucket_keys(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
+    vectors = vectors.astype(float)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -86,7 +89,7 @@ def _add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], ["node", "copies", "vector", "keys"])
 
 
-def compare_block(vectors: np.ndarray, own: np.ndarray, key: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def compare_block(vectors: np.ndarray, keys: np.ndarray, own: np.ndarray, key: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of places (``a`` before ``b``) with at least that cosine that meet in no bucket with a smaller key.
 
     Members of two blocks (``own``) are compared across the blocks only.
@@ -96,17 +99,12 @@ def compare_block(vectors: np.ndarray, own: np.ndarray, key: int, least_cosine:
     if len(np.unique(own)) > 1:
         across = own[a] != own[b]
         a, b = a[across], b[across]
-    if len(a):
-        members, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-        keys = bucket_keys(units[members])
-        left, right = place[: len(a)], place[len(a) :]
-        earlier = np.zeros(len(a), bool)
-        for at in range(0, keys.shape[1], PROBES):
-            mine, theirs = keys[left, at : at + PROBES], keys[right, at : at + PROBES]
-            for probe in range(PROBES):
-                earlier |= ((mine[:, probe : probe + 1] == theirs) & (theirs < key)).any(axis=1)
-        a, b = a[~earlier], b[~earlier]
-    return a, b
+    earlier = np.zeros(len(a), bool)
+    for at in range(0, keys.shape[1], PROBES):
+        mine, theirs = keys[a, at : at + PROBES], keys[b, at : at + PROBES]
+        for probe in range(PROBES):
+            earlier |= ((mine[:, probe : probe + 1] == theirs) & (theirs < key)).any(axis=1)
+    return a[~earlier], b[~earlier]
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> list[int]:
@@ -138,7 +136,8 @@ def _compare(least_cosine: float):
                 for length in np.unique(lengths):
                     rows = np.flatnonzero(lengths == length)
                     vectors = members.field("vector").take(pa.array(rows)).flatten().to_numpy().reshape(-1, length)
-                    a, b = compare_block(vectors, own[rows], key, least_cosine)
+                    keys = members.field("keys").take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), -1)
+                    a, b = compare_block(vectors, keys, own[rows], key, least_cosine)
                     if not len(a):
                         continue
                     a, b = rows[a], rows[b]
@@ -160,36 +159,37 @@ def near_duplicates(
 
     Returns (``vec_id``, ``n_links``, ``component_id``, ``kept``) per row with an id: the other rows linked directly, the
     smallest id reachable by links, and whether that is the row itself. Vectors that are null, empty or zero, or hold null
-    or non-finite numbers, link with nothing; so do vectors of different lengths. Other columns are not looked at.
+    or non-finite numbers, link with nothing; so do vectors of different lengths. Repeated rows link with each other, rows
+    without an id are left out, other columns are not looked at, and an empty table gives an empty result.
     """
     checkpoint_root(embeddings.sparkSession)
-    vector = F.col(vector_col).cast("array<double>")
+    held = embeddings.schema[vector_col].dataType
+    number = "float" if isinstance(held, T.ArrayType) and isinstance(held.elementType, T.FloatType) else "double"
+    vector = F.col(vector_col).cast(f"array<{number}>")
     rows = embeddings.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     # Negative zero equals zero, but groups apart from it.
-    sound = rows.where(usable).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
+    sound = rows.where(usable).withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0).cast(number)))
     classes = sound.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
-    classes = classes.select("node", "copies", "vector").checkpoint()
-    keyed = classes.mapInArrow(_add_buckets, "node long, copies long, vector array<double>, keys array<long>").select(
-        "node", "copies", "vector", F.explode("keys").alias("key")
-    )
+    classes = stored(classes.select("node", "copies", "vector"), "vectors")
+    placed = stored(classes.mapInArrow(_add_buckets, f"node long, copies long, vector array<{number}>, keys array<long>"), "buckets")
+    keyed = placed.select("node", "copies", "vector", "keys", F.explode("keys").alias("key"))
     sizes = (
-        classes.mapInArrow(_add_buckets, "node long, copies long, vector array<double>, keys array<long>")
-        .select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        placed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     )
     blocks = F.ceil(F.col("members") / block)
     own = F.pmod(F.xxhash64("node"), blocks)
     other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     found = (
         keyed.join(sizes, "key")
-        .select("key", "node", "copies", "vector", own.alias("own"), other.alias("other"))
+        .select("key", "node", "copies", "vector", "keys", own.alias("own"), other.alias("other"))
         .groupBy("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list(F.struct("node", "copies", "own", "vector")).alias("group"))
+        .agg(F.collect_list(F.struct("node", "copies", "own", "vector", "keys")).alias("group"))
         .select("key", "group")
         .mapInArrow(_compare(least_cosine), "src long, dst long, links long")
-        .checkpoint()
     )
+    found = stored(found, "links")
     links = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     components = connected_components(classes.select("node"), found.where("src != dst").select("src", "dst"), "node")
     of_class = classes.join(components, "node").join(links, "node", "left").select(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .eigen import leading_components
+from .stored import stored
 
 #: Numbers of this size or more count as broken: their sums would not be exact.
 TOO_LARGE = 2**32
@@ -105,7 +106,8 @@ def whiten(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "vec
     null ids count like any other; other columns are not looked at; an empty table gives an empty result.
     """
     context = embeddings.sparkSession.sparkContext
-    rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<long>").alias("vector")).where("vector IS NOT NULL")
+    rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<long>").alias("vector"))
+    rows = stored(rows, "whitening").where("vector IS NOT NULL")  # read by every pass
     most = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), F.desc("length")).first()
     count, length = (most.n, most.length) if most else (0, 0)
     rows = rows.where(F.size("vector") == length)
