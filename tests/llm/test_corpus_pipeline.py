@@ -49,3 +49,16 @@ def test_decisions_reach_rows_without_id_and_with_repeated_ids(spark, scratch, m
     found = docs.collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == sorted((i or 0, t) for i, t in expected)
     assert all(r.n_chars == len(r.text) for r in found)
+
+
+def test_the_whole_pipeline_on_a_small_corpus_and_on_empty_tables(spark, data_root, scratch):
+    kept = corpus_pipeline.run(spark, f"{data_root}/sf0.001").collect()
+    documents = {r.doc_id: r for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    assert 0 < len(kept) < len(documents) and all(r.ids for r in kept) and len({r.doc_id for r in kept}) == len(kept)
+    tables = {
+        "documents": "doc_id long, text string, lang string, source string, n_chars long", "labels": "doc_id long, quality int, toxic int",
+        "benchmark": "item_id long, text string",
+    }
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).collect() == []
