@@ -6,6 +6,11 @@ the row, which the first stage gives. Ids can be missing or repeated with other
 what a stage finds out about a row is joined back by that key. It is unstable until it is
 written: each stage must read what the one before it wrote.
 
+What a stage decides is written first, without the texts. Spark then knows its size and, as long
+as it is small, ships it to the tasks instead of moving every text. Null and empty texts count as
+poor documents or as copies of each other; texts of any length are processed whole; empty tables
+give an empty result.
+
     run(spark, "/data/sources")
 """
 
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe, decontaminate, quality, queries, secret_scan, simhash
+from salesmart.llm.stored import stored
 from salesmart.session import checkpoint_root
 
 MASK = "[secret]"
@@ -37,19 +43,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = groups.join(docs.select(ROW, "doc_id"), ROW).checkpoint()
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first")
     kept = rows.groupBy("component_id").agg(first).select(f"first.{ROW}")
-    return docs.join(rows.join(kept, ROW, "left_anti").select(ROW), ROW, "left_anti").select(docs.columns)
+    dropped = stored(rows.join(kept, ROW, "left_anti").select(ROW), "copies")
+    return docs.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = decontaminate.find_passages(docs, queries.table(spark, sf_dir, "benchmark"), ROW)
-    return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+    dropped = stored(found.select(F.col("doc_id").alias(ROW)).distinct(), "contaminated")
+    return docs.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a mark; the number of characters follows the text."""
     found = secret_scan.scan(docs, queries.new_ledger(spark), ROW)
-    found = found.where(F.size("spans") > 0).select(F.col("path").alias(ROW), "spans")
+    found = stored(found.where(F.size("spans") > 0).select(F.col("path").alias(ROW), "spans"), "secrets")
     masked = docs.join(found, ROW, "left").withColumn(
         "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(secret_scan.mask(F.col("text"), F.col("spans"), MASK))
     )
