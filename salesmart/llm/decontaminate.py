@@ -135,9 +135,10 @@ def template(text: bytes | None, kinds: WordKinds) -> Template:
     plain, flags = known[held, 0], known[held, 1].astype(np.int64)
     number = flags & IS_NUMBER > 0
     after_number = np.concatenate(([False], number[:-1]))
-    # A sign that stands alone ends the sentence of the word before it.
-    stops = np.concatenate(([0], np.cumsum(known[:, 1] & np.uint64(ENDS_SENTENCE) > 0)))
-    ends = np.diff(stops[np.concatenate((held, [len(known)]))]) > 0
+    ends = flags & ENDS_SENTENCE > 0
+    if len(held) < len(known):  # a sign that stands alone ends the sentence of the word before it
+        stops = np.concatenate(([0], np.cumsum(known[:, 1] & np.uint64(ENDS_SENTENCE) > 0)))
+        ends = np.diff(stops[np.concatenate((held, [len(known)]))]) > 0
     ends[-1:] = True
     starts = np.concatenate(([True], ends[:-1]))[: len(flags)]
     unit = (flags & IS_UNIT > 0) & after_number[: len(flags)] & ~number
