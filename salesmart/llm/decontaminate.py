@@ -13,7 +13,8 @@ without spaces between words are taken by characters, in longer windows.
 
 Questions often begin alike ("Read the text and choose ..."), and documents can hold such a
 preamble without any question. A window that many differing questions share therefore tells
-nothing and is left out, unless a question consists of nothing else.
+nothing and is left out, unless a question consists of nothing else. Windows that a few share
+tell something, but short of half the question one must be there that no other question has.
 
 Most windows of a corpus are in no question. A bitmap of fixed size, made from the
 benchmark's windows, drops nearly all of these before any row leaves its task.
@@ -38,7 +39,7 @@ WINDOW, SHORTEST = 8, 5
 CHARACTER_WINDOW, SHORTEST_CHARACTERS = 16, 10
 #: Share of a window's words that must be plain words, not slots.
 PLAIN = 0.6
-#: Matching windows that make a passage: 13 words in a row, or half of a shorter question.
+#: Matching windows that make a passage: 13 words in a row, not all shared with other questions, or half of the question.
 LEAST_WINDOWS = 6
 #: A window that more questions of different form share is no sign of any of them.
 MOST_SHARED = 4
@@ -222,9 +223,9 @@ def find_passages(
     window matches, all its places, and how many of its slot values differ in the document. Items that differ only in slot
     values, with equal values in the same places, have the same copies; these are found under the smallest id of such
     items. Items of fewer than five words (ten characters in scripts without spaces) are found where they are a sentence of
-    their own. A passage that items of different form share, such as a preamble, is no sign of any of them. Null and empty
-    texts and rows without an id match nothing; repeated rows count once; other columns are not looked at; empty tables give
-    an empty result.
+    their own. A passage that items of different form share, such as a preamble, is no sign of any of them, unless it is half
+    of the item and few share it. Null and empty texts and rows without an id match nothing; repeated rows count once; other
+    columns are not looked at; empty tables give an empty result.
     """
     items = benchmark.where(F.col(item_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("binary").alias("text")
@@ -235,7 +236,8 @@ def find_passages(
     telling = F.col("forms") <= MOST_SHARED
     tells = F.max(telling).over(Window.partitionBy("form"))
     owned = windows.join(shared, ["window", "length"]).withColumn("tells", tells).where(telling | ~F.col("tells")).select(
-        "form", "window", "length", "tells", F.col("of.id").alias("item_id"), F.col("of.at").alias("item_at"), F.col("of.slots").alias("item_slots")
+        "form", "window", "length", "tells", F.col("of.id").alias("item_id"), F.col("of.at").alias("item_at"), F.col("of.slots").alias("item_slots"),
+        (F.col("forms") == 1).alias("own"),
     ).checkpoint()
     of_template = F.collect_set(F.when(F.col("item_slots").isNotNull(), F.col("item_at")))
     of_plain = F.collect_set(F.when(F.col("item_slots").isNull(), F.col("item_at")))
@@ -254,13 +256,13 @@ def find_passages(
     passages = matches.groupBy("id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.size(F.array_union(of_template, of_plain)).alias("windows"),
         F.size(of_template).alias("in_template"), F.size(of_plain).alias("in_plain"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"), F.max("own").alias("own"),
     )
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item"])))
 
     def enough(kind: str) -> Column:
         found, of_item = F.col(kind), F.col(f"all_{kind}")
-        half = (found >= LEAST_WINDOWS) | ((found > 0) & (2 * found >= of_item))
+        half = ((found >= LEAST_WINDOWS) & F.col("own")) | ((found > 0) & (2 * found >= of_item))
         return F.when(F.col("tells"), half).otherwise((found > 0) & (found == of_item))
 
     return (

@@ -84,6 +84,18 @@ def test_a_preamble_that_many_items_share_is_no_sign_of_them(spark):
     assert {r.doc_id for r in found} == {500} and 7 in {r.item_id for r in found} and len(found) < 30
 
 
+def test_a_preamble_that_two_items_share_is_no_sign_of_them(spark):
+    preamble = "Read the following passage with care and then choose the one answer that fits."
+    ends = [
+        "Who built the old harbour beside the northern river, and why did nobody in the small town ever thank the masons for it?",
+        "When does the ferry cross from the island to the market square if the tide is low and the captain has slept too long?",
+    ]
+    documents = [(1, f"{preamble} Here is a text about something else."), (2, f"{preamble} {ends[0]}"), (3, f"So: {ends[1]}")]
+    items = [(i, f"{preamble} {end}") for i, end in enumerate(ends)]
+    found = find_passages(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(2, 0), (3, 1)]
+
+
 def test_short_items_are_found_as_sentences_of_their_own(spark):
     documents = [(1, "A quiz. What is love? Nobody knows."), (2, "He asked what is love worth"), (3, "what is love"), (4, "今天。天是什么？好"), (5, "今天天是什么好"), (6, "!"), (7, "")]
     items = [(1, "What is love?"), (2, "天是什么？"), (3, "..."), (4, "")]
