@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import joins
 from ..sources import schemas
 
 ORPHAN_REASONS = ["no_header", "null_customer", "unknown_customer"]
@@ -25,13 +26,16 @@ def _all_reasons(spark: SparkSession, counted: DataFrame, reasons: list[str], ze
 
 
 def source_orphan_lines(order_lines: DataFrame, order_headers: DataFrame, source_customers: DataFrame) -> DataFrame:
-    """Distinct lines the extract drops, by the first reason that applies."""
+    """Distinct lines the extract drops, by the first reason that applies.
+
+    Customers are looked up once per order, with ids that hold many orders split off.
+    """
     lines = order_lines.select("sales_order_detail_id", "sales_order_id").distinct()
     headers = (
         order_headers.select("sales_order_id", "customer_id").distinct().withColumn("_has_header", F.lit(True))
     )
-    known = source_customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    joined = lines.join(headers, "sales_order_id", "left").join(known, "customer_id", "left")
+    known = source_customers.select(F.col("customer_id").alias("_known")).distinct()
+    joined = lines.join(joins.spread_join(headers, known, "customer_id", "_known"), "sales_order_id", "left")
     reason = (
         F.when(F.col("_has_header").isNull(), F.lit("no_header"))
         .when(F.col("customer_id").isNull(), F.lit("null_customer"))

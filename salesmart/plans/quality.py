@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates, money
@@ -59,21 +59,21 @@ def order_date_bounds(fact: DataFrame) -> DataFrame:
     return fact.agg(F.min("order_date").alias("min_order_date"), F.max("order_date").alias("max_order_date"))
 
 
+def amount_differs() -> Column:
+    """Whether a row's stored amount differs from quantity times price; false where any of them is NULL."""
+    known = F.col("order_qty").isNotNull() & F.col("unit_price").isNotNull() & F.col("sales_amount").isNotNull()
+    return known & (F.col("sales_amount") != money.line_amount())
+
+
 def amount_mismatch_rows(fact: DataFrame) -> DataFrame:
     """Rows whose stored amount differs from quantity times price; NULLs never qualify."""
-    recalculated = money.line_amount()
-    return fact.where(
-        F.col("order_qty").isNotNull()
-        & F.col("unit_price").isNotNull()
-        & F.col("sales_amount").isNotNull()
-        & (F.col("sales_amount") != recalculated)
-    ).select(
+    return fact.where(amount_differs()).select(
         "source_sales_order_detail_id",
         "sales_order_number",
         "order_qty",
         "unit_price",
         "sales_amount",
-        recalculated.alias("recalculated_amount"),
+        money.line_amount().alias("recalculated_amount"),
     )
 
 
@@ -194,24 +194,26 @@ def warehouse_health_check(
     dim_product: DataFrame,
     dim_date: DataFrame,
 ) -> DataFrame:
-    """The audit script as one job: one verdict row per check."""
-    values = [
-        ("fact_row_count", fact_row_count(fact)),
-        ("stage_row_count", stage_row_count(stage)),
-        ("duplicate_line_surplus", duplicate_line_surplus(fact)),
-        ("missing_customer", missing_dimension_keys(fact, dim_customer, dim_product).select("missing_customer")),
-        ("missing_product", missing_dimension_keys(fact, dim_customer, dim_product).select("missing_product")),
-        ("amount_mismatches", amount_mismatch_rows(fact).agg(F.count(F.lit(1)))),
-        ("orphan_date_key_count", orphan_date_key_count(fact, dim_date)),
-        ("calendar_day_count", dim_date.agg(F.count(F.lit(1)))),
-    ]
-    rows = reduce(
-        DataFrame.unionByName,
-        [
-            frame.select(F.lit(name).alias("check_name"), F.coalesce(F.col(frame.columns[0]).cast("long"), F.lit(0)).alias("value"))
-            for name, frame in values
-        ],
+    """The audit script as one job: one verdict row per check.
+
+    One pass over the fact answers all checks that look at single rows or line ids;
+    the dimension keys take one grouping each.
+    """
+    calendar = joins.bounded_broadcast(dim_date.select("date_key").distinct().withColumn("_in_calendar", F.lit(True)))
+    of_fact = fact.join(calendar, "date_key", "left").agg(
+        F.count(F.lit(1)).alias("fact_row_count"),
+        (F.count(F.lit(1)) - F.count_distinct("source_sales_order_detail_id")).alias("duplicate_line_surplus"),
+        F.count_if(amount_differs()).alias("amount_mismatches"),
+        F.count_if(F.col("_in_calendar").isNull()).alias("orphan_date_key_count"),
     )
+    parts = [
+        of_fact,
+        missing_dimension_keys(fact, dim_customer, dim_product),
+        stage_row_count(stage).withColumnRenamed("stage_count", "stage_row_count"),
+        dim_date.agg(F.count(F.lit(1)).alias("calendar_day_count")),
+    ]
+    verdicts = reduce(DataFrame.unionByName, [part.unpivot([], part.columns, "check_name", "value") for part in parts])
+    rows = verdicts.withColumn("value", F.coalesce("value", F.lit(0).cast("long")))
     passed = (
         F.when(F.col("check_name") == "fact_row_count", F.col("value") > 0)
         .when(F.col("check_name") == "calendar_day_count", F.col("value") == CALENDAR_DAYS)
