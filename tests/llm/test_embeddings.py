@@ -30,6 +30,21 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, block):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(vectors), len(rows)))
 
 
+def test_small_batches_give_the_same_links(spark, monkeypatch):
+    """Chains reach across the parts in which buckets are compared."""
+    turns = np.arange(0, 3, 0.3)
+    circle = np.stack([np.cos(turns), np.sin(turns), *np.zeros((6, len(turns)))], 1)
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(circle.tolist())], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embeddings, "MEMBERS", 3)
+    got = sorted(embeddings.near_duplicates(frame).collect())
+    assert [r.n_links for r in got] == [1, *[2] * 8, 1] and {r.component_id for r in got} == {0}
+
+
+def test_smallest_linked_place():
+    a, b = np.array([5, 3, 9, 8, 7]), np.array([3, 1, 8, 7, 6])
+    assert embeddings.smallest_linked(a, b, 10).tolist() == [0, 1, 2, 1, 4, 1, 6, 6, 6, 6]
+
+
 def test_recall_at_the_least_cosine():
     rng = np.random.default_rng(0)
     a, step = rng.normal(size=(2, 2000, 64))
