@@ -72,14 +72,22 @@ def test_near_texts_equal_comparing_all_with_all(spark):
             text = text[:at] + rng.choice(["", "x", "é"]) + text[at + rng.randrange(2) :]
         return text
 
-    # Made-up texts of all lengths around the one from which they are cut in three.
-    left = ["".join(rng.choices("abé ", k=length)) for length in [1, 2, 3, 5, 9, 20, 57, 58, 59, 60, 61, 62, 63, 64, 65, 90, 200] for _ in range(3)]
+    # Made-up texts, many of them of lengths around the one from which they are cut in pieces.
+    lengths = [1, 2, 3, 5, 9, *range(10, 28), 57, 58, 59, 60, 61, 62, 63, 64, 65, 90, 200]
+    left = ["".join(rng.choices("abé ", k=length)) for length in lengths for _ in range(3)]
     right = [spoilt(text) for text in left for _ in range(4)]
     found = near_texts(*(spark.createDataFrame([(t,) for t in side] + [(None,)], "text string") for side in (left, right))).collect()
     expected = {(a, b, d) for a in left for b in right if abs(len(a) - len(b)) < 3 and (d := edits(a, b)) <= 2}
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_near_texts_broadcast_no_side(spark):
+    # Each text has many entries, so a side that looks small can be too large for the driver.
+    side = spark.createDataFrame([("Made-up Holder Utopia",)], "text string")
+    plan = near_texts(side, side)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_cards_meet_customers_whatever_the_spelling(spark):
     # Made-up holders and customers.
     holders = [(1, "  ZOÉ  Example", "Utopia "), (2, "Zoé Exampel", "Utopia"), (3, "Bob", None), (4, " ", "Utopia"), (5, "Zoe Example", "Utopia")]
