@@ -10,9 +10,10 @@ a pushed-down filter on the bare ``order_date`` column.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates
@@ -165,6 +166,22 @@ def sales_kpis(base: DataFrame) -> DataFrame:
     )
 
 
+SUBTOTAL_KEYS = {"by_category": "product_category", "by_country": "country", "by_year": "order_year"}
+
+
+def _levels(cells: Column) -> Column:
+    """Each row of the subtotals, at any of the eight levels, that one of the ``cells`` falls into."""
+
+    def level(used: tuple[bool, ...]) -> Column:
+        keys = list(zip(SUBTOTAL_KEYS.items(), used))
+        flags = [F.lit(use).alias(flag) for (flag, _), use in keys]
+        return F.array_distinct(
+            F.transform(cells, lambda cell: F.struct(*flags, *[(F.when(F.lit(use), cell[key])).alias(key) for (_, key), use in keys]))
+        )
+
+    return F.concat(*[level(used) for used in itertools.product([True, False], repeat=len(SUBTOTAL_KEYS))])
+
+
 def report_subtotals(
     fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, params: ReportParameters = ReportParameters()
 ) -> DataFrame:
@@ -172,20 +189,33 @@ def report_subtotals(
 
     ``by_category``, ``by_country`` and ``by_year`` tell which of the three a row is broken down by, so a
     missing category stays apart from the total over all categories. Lines are first added up per order and
-    combination; only these sums are spread over the eight levels.
+    combination. Amounts are summed up from there; orders and customers are counted once each, by the set
+    of combinations that each has, so that no row is multiplied before a shuffle.
     """
-    keys = ["product_category", "country", "order_year"]
+    flags, keys = list(SUBTOTAL_KEYS), list(SUBTOTAL_KEYS.values())
     lines = report_lines(fact, dim_customer, dim_product, params).withColumn("order_year", F.year("order_date"))
-    orders = lines.groupBy(*keys, "sales_order_number", "customer_key").agg(F.sum("sales_amount").alias("amount"), F.sum("order_qty").alias("qty"))
-    levels = orders.cube(*keys).agg(
-        *[(F.grouping(key) == 0).alias(f"by_{name}") for key, name in zip(keys, ("category", "country", "year"))],
-        F.sum("amount").cast("decimal(29,4)").alias("revenue"), F.sum("qty").alias("units"),
-        F.count_distinct("sales_order_number").alias("orders"), F.count_distinct("customer_key").alias("customers"),
-    ).select("by_category", "by_country", "by_year", *keys, "revenue", "units", "orders", "customers")
-    # Without any line, Spark gives no level at all; the grand total is there nevertheless.
-    nothing = fact.sparkSession.createDataFrame([(False,) * 3 + (None,) * 5 + (0, 0)], levels.schema)
-    figures = [F.max(c).alias(c) for c in ("revenue", "units", "orders", "customers")]
-    return levels.unionByName(nothing).groupBy("by_category", "by_country", "by_year", *keys).agg(*figures)
+    orders = lines.groupBy(*keys, "sales_order_number", "customer_key").agg(
+        F.sum("sales_amount").alias("amount"), F.sum("order_qty").alias("qty")
+    ).checkpoint()
+    cell = F.struct(*keys)
+
+    def number_of(item: str, name: str) -> DataFrame:
+        cells = orders.where(F.col(item).isNotNull()).groupBy(item).agg(F.collect_set(cell).alias("cells"))
+        return cells.select(F.inline(_levels(F.col("cells")))).groupBy(*flags, *keys).agg(F.count(F.lit(1)).alias(name))
+
+    sums = orders.groupBy(*keys).agg(F.sum("amount").alias("amount"), F.sum("qty").alias("qty"))
+    amounts = sums.select(F.inline(_levels(F.array(cell))), "amount", "qty").groupBy(*flags, *keys).agg(
+        F.sum("amount").cast("decimal(29,4)").alias("revenue"), F.sum("qty").alias("units")
+    )
+    # Without any line, there is no level at all; the grand total is there nevertheless.
+    total = fact.sparkSession.range(1).select(*[F.lit(False).alias(flag) for flag in flags])
+    figures = amounts
+    for part in (number_of("sales_order_number", "orders"), number_of("customer_key", "customers"), total):
+        figures = figures.unionByName(part, allowMissingColumns=True)
+    return figures.groupBy(*flags, *keys).agg(
+        F.max("revenue").alias("revenue"), F.max("units").alias("units"),
+        *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("orders", "customers")],
+    )
 
 
 def report_previews(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
