@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salesmart.operators import keys, lookup
+from salesmart.operators import checks, joins, keys, lookup
 
 
 @settings(max_examples=8, deadline=None)
@@ -53,3 +55,32 @@ def test_shuffle_lookup_splits_a_hot_id_and_keeps_every_row(spark):
     small = {r.line: r.ckey for r in lookup.lookup(lines, dim, "cid", "ckey").collect()}
     assert split == small and len(split) == len(rows)
     assert split[0] == 5 and split[99999] is None and split[10000 + 350] is None
+
+
+def test_rows_of_hot_keys_take_part_in_one_join(spark):
+    rows = [(1, i) for i in range(60)] + [(i, i) for i in range(2, 30)] + [(None, 1), (None, 2), (99, 5), (99, 5)]
+    left = spark.createDataFrame(rows, "k long, v long")
+    right = spark.createDataFrame([(i, f"n{i}") for i in range(1, 20)], "id long, name string")
+    for how in ("left", "inner", "left_semi"):
+        joined = joins.skew_split_join(left, right.hint("merge"), "k", "id", how, hot_share=0.2)
+        plain = left.join(right, left["k"] == right["id"], how)
+        assert joined.columns == plain.columns
+        assert sorted(map(repr, joined.collect())) == sorted(map(repr, plain.collect()))
+        # Each further join would compute the left side anew.
+        assert joined._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_no_task_numbers_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_PER_BUCKET", 10)
+    numbered = keys.assign_keys(spark.range(1000).select((F.col("id") * 7).alias("id")), "id", "key", start=5).withColumn("task", F.spark_partition_id())
+    rows = numbered.collect()
+    assert {(r["id"], r["key"]) for r in rows} == {(i * 7, i + 6) for i in range(1000)}
+    assert max(Counter(r["task"] for r in rows).values()) <= 50
+
+
+def test_repeated_values_are_counted_per_key(spark):
+    rows = [(1, 2, "a"), (1, 3, "b"), (None, 3, "c"), (None, 3, None), (4, 4, "d")]
+    df = spark.createDataFrame(rows, "a long, b int, c string")
+    assert checks.surplus_values(df, ["a", "b", "c"]) == {"a": 1, "b": 2}
+    with pytest.raises(checks.ConstraintViolation, match="a repeats 1 values; b repeats 2 values; a has 2 NULLs"):
+        checks.enforce_constraints(df, "t", unique=["a", "b", "c"], not_null=["a"])
