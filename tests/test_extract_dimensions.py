@@ -97,3 +97,18 @@ def test_product_dimension_keeps_text_exactly(spark):
     rows = sorted(tuple(r)[:5] for r in loaded.dimension.collect())
     assert rows == [(1, 800, "Nut  ", None, "parts"), (2, 850, "Cog", "Sub", "Parts "), (3, 900, "Bolt", "Sub", "Parts")]
     assert [r.product_id for r in loaded.set_aside.collect()] == [700]
+
+
+def test_extract_shuffles_lines_once_and_looks_customers_up_per_order(spark):
+    # Made-up source rows for the test.
+    lines = spark.createDataFrame([(n, n // 2, 700, 1, Decimal(1), Decimal(0), None, TS) for n in (2, 2, 3, 4, 6)], schemas.ORDER_LINES)
+    headers = spark.createDataFrame(
+        [(order, f"SO{order}", TS, customer, 5, True, TS) for order, customer in ((1, 1), (1, 1), (2, 2), (3, 3))], schemas.ORDER_HEADERS
+    )
+    customers = spark.createDataFrame([(n, "A", None, None, None, TS) for n in (1, 1, 2)], schemas.SOURCE_CUSTOMERS)
+    dim = spark.createDataFrame([(9, 1, "A", None, None, None, TS), (8, 1, "A", None, None, None, TS)], schemas.DIM_CUSTOMER)
+    keyed = extract.sales_extract(lines, headers, customers, dim)
+    assert sorted((r.sales_order_detail_id, r.customer_key or 0) for r in keyed.collect()) == [(2, 8), (3, 8), (4, 0)]
+    plan = extract.sales_extract(lines, headers, customers)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [row for row in plan.splitlines() if "Exchange hashpartitioning" in row]
+    assert shuffles and all("hashpartitioning(sales_order_id" in row for row in shuffles)

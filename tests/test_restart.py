@@ -141,3 +141,15 @@ def test_shuffled_merge_equals_broadcast_merge(spark, loaded, tmp_path, track_da
     assert rows(load.merge_change_log(spark, a)) == rows(load.merge_change_log(spark, b))
     again = load.update_merge(spark, sources, large.root, track_date_key=track_date_key, broadcast_budget=0)
     assert again.counts["total"] == 0
+
+
+def test_loads_keep_no_lines_in_memory(spark, data_root, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    def refuse(*_):
+        raise AssertionError("a load must not hold its lines in memory")
+
+    monkeypatch.setattr(DataFrame, "persist", refuse)
+    root = str(tmp_path / "lean")
+    assert load.full_load(spark, f"{data_root}/sf0.001", root).published
+    assert load.update_merge(spark, f"{data_root}/sf0.001", root).published
