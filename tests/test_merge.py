@@ -180,3 +180,15 @@ def test_only_ranges_with_changes_are_written_anew(spark, scratch):
     assert [r for r in first if first[r] != second[r]] == ["1"]
     rows = {r[load.KEY]: (r.fact_sales_key, r.order_qty) for r in wh.read("fact_sales").collect()}
     assert rows == {low: (1, 5), middle: (2, 7), high: (3, 1), 3 * RANGE_IDS: (4, 1)}
+
+
+def test_a_large_change_set_is_applied_with_one_shuffle(spark):
+    # Made-up fact lines for the test.
+    target = spark.createDataFrame([(n, "old") for n in range(1, 7)], "id long, state string")
+    changed = spark.createDataFrame([(2, "new"), (5, "new"), (9, "new")], "id long, state string")
+    merged = merge.apply_changes(target, changed, "id", changed_count=3, budget=0)
+    assert sorted(tuple(r) for r in merged.collect()) == [
+        (1, "old"), (2, "new"), (3, "old"), (4, "old"), (5, "new"), (6, "old"), (9, "new"),
+    ]
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange ") == 1
