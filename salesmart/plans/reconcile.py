@@ -28,25 +28,26 @@ def revenue_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
         return fact.select(load.KEY, F.struct(month.alias("month"), amount.alias("amount")).alias(name))
 
     lines = side(before, "old").join(side(after, "new"), load.KEY, "full_outer")
-    old, new, zero = F.col("old.amount"), F.col("new.amount"), F.lit(0).cast("decimal(20,4)")
-    added = F.col("old").isNull()
-    stayed = F.col("old.month").eqNullSafe(F.col("new.month")) & ~added
+    # Amounts are added up by old and new month first, so that only these few sums are told apart by cause.
+    moves = lines.groupBy(
+        F.col("old").isNull().alias("added"), F.col("old.month").alias("old_month"), F.col("new.month").alias("new_month")
+    ).agg(F.sum("old.amount").alias("old"), F.sum("new.amount").alias("new"))
+    old, new, zero, added = F.col("old"), F.col("new"), F.lit(0), F.col("added")
+    stayed = F.col("old_month").eqNullSafe(F.col("new_month")) & ~added
 
     def entry(month: str, **amounts: Column) -> Column:
         names = ("revenue_before", "revenue_after", "from_new_lines", "from_moved_lines", "from_corrected_lines")
-        return F.struct(
-            F.col(month).alias("order_month"), *[amounts.get(n, zero).cast("decimal(20,4)").alias(n) for n in names]
-        )
+        return F.struct(F.col(month).alias("order_month"), *[amounts.get(n, zero).cast(WIDE_MONEY).alias(n) for n in names])
 
-    taken = entry("old.month", revenue_before=old, from_moved_lines=F.when(stayed, zero).otherwise(-old))
+    taken = entry("old_month", revenue_before=old, from_moved_lines=F.when(stayed, zero).otherwise(-old))
     given = entry(
-        "new.month",
+        "new_month",
         revenue_after=new,
         from_new_lines=F.when(added, new).otherwise(zero),
         from_moved_lines=F.when(added | stayed, zero).otherwise(new),
         from_corrected_lines=F.when(stayed, new - old).otherwise(zero),
     )
-    entries = lines.select(F.inline(F.when(added, F.array(given)).otherwise(F.array(taken, given))))
+    entries = moves.select(F.inline(F.when(added, F.array(given)).otherwise(F.array(taken, given))))
     return entries.groupBy("order_month").agg(*[_total(F.col(c)).alias(c) for c in entries.columns[1:]])
 
 

@@ -1,7 +1,9 @@
 """Reconciliation, customer repair, reorder prediction, and memory of built warehouses."""
 
 import datetime as dt
+import re
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from salesmart.functions import text
 from salesmart.operators import joins
 from salesmart.plans import entrypoints as jobs
-from salesmart.plans import load, reorder
-from salesmart.sources import schemas
+from salesmart.plans import load, reconcile, reorder
+from salesmart.sources import readers, schemas
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -94,3 +96,19 @@ def test_changed_source_files_are_noticed(spark, data_root, tmp_path):
     sources.rename(tmp_path / "earlier")
     replaced.rename(sources)
     assert jobs.customer_dimension_load(spark, str(sources)).count() == before + 1
+
+
+def test_restatement_adds_up_before_telling_causes_apart(spark):
+    # Made-up lines for the test: one stays, one is corrected, one moves to another month, one loses its date, one is new.
+    may, june = dt.date(2011, 5, 3), dt.date(2011, 6, 3)
+    schema = f"{load.KEY} long, order_date date, sales_amount decimal(19,4)"
+    before = spark.createDataFrame([(n, may, Decimal(10)) for n in (1, 2, 3, 4)], schema)
+    after = spark.createDataFrame(
+        [(1, may, Decimal(10)), (2, may, Decimal(12)), (3, june, Decimal(11)), (4, None, None), (5, june, Decimal(5))], schema
+    )
+    result = reconcile.revenue_restatement(before, after)
+    assert {r.order_month: [int(v) for v in r[1:]] for r in result.collect()} == {
+        dt.date(2011, 5, 1): [40, 22, 0, -20, 2], dt.date(2011, 6, 1): [0, 16, 5, 11, 0], None: [0, 0, 0, 0, 0],
+    }
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Generate", 1)[1]
