@@ -90,12 +90,20 @@ def customers_for_range(fact: DataFrame, dim_customer: DataFrame, start=DEFAULT_
 
 # ------------------------------------------------------------------ main dataset
 def report_base(
-    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, params: ReportParameters = ReportParameters()
+    fact: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    params: ReportParameters = ReportParameters(),
+    named: bool = True,
 ) -> DataFrame:
-    """The filtered, unsorted line-level base that every report output derives from."""
-    return report_lines(fact, dim_customer, dim_product, params).select(
+    """The filtered, unsorted line-level base that every report output derives from.
+
+    Charts and figures need no customer names; ``named=False`` leaves them out, which makes the customers a much
+    smaller side of the join.
+    """
+    return report_lines(fact, dim_customer, dim_product, params, ("full_name",) if named else ()).select(
         "source_sales_order_detail_id",
-        "full_name",
+        *(["full_name"] if named else []),
         "product_category",
         "order_date",
         "order_qty",
@@ -106,12 +114,16 @@ def report_base(
 
 
 def report_lines(
-    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, params: ReportParameters = ReportParameters()
+    fact: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    params: ReportParameters = ReportParameters(),
+    customer_columns: tuple[str, ...] = ("full_name", "country"),
 ) -> DataFrame:
-    """The report's lines with all columns of the fact, the customer's name and country, and the category."""
+    """The report's lines with all columns of the fact, the given ones of the customer, and the category."""
     lines = filter_date_range(fact, params.start_date, params.end_date)
     lines = filter_customer(lines, params.customer_key)
-    customers = dim_customer.select(F.col("customer_key").alias("_customer"), "full_name", "country")
+    customers = dim_customer.select(F.col("customer_key").alias("_customer"), *customer_columns)
     products = dim_product.select(F.col("product_key").alias("_product"), "product_category")
     joined = joins.spread_join(lines, customers, "customer_key", "_customer", "inner")
     joined = joins.spread_join(joined, products, "product_key", "_product", "inner")
@@ -230,7 +242,7 @@ def report_previews(fact: DataFrame, dim_customer: DataFrame, dim_product: DataF
     }
     parts = []
     for name, params in scenarios.items():
-        base = report_base(fact, dim_customer, dim_product, params)
+        base = report_base(fact, dim_customer, dim_product, params, named=False)
         parts.append(
             base.agg(
                 F.count(F.lit(1)).alias("lines"),
@@ -279,7 +291,7 @@ def report_parameter_cascade(
     The charts, shares and headline figures are summed up from one pass over the
     filtered base, by day and category, so their revenue agrees.
     """
-    base = report_base(fact, dim_customer, dim_product, params)
+    base = report_base(fact, dim_customer, dim_product, params, named=False)
     cells = base.groupBy("order_date", "product_category").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("revenue")
     )

@@ -154,3 +154,18 @@ def test_report_datasets_on_made_up_lines(spark):
     assert {tuple(r) for r in reports.report_previews(fact, customers, products).collect()} == {
         ("all", 3, Decimal(100), 7, 2), ("customer", 2, Decimal(40), 4, 2), ("category", 2, Decimal(40), 4, 2),
     }
+
+
+def test_figures_join_customers_without_their_names(spark, monkeypatch):
+    fact, customers, products, _ = frames(spark, [row(1, 1, pkey=1), row(2, 2, pkey=2, ckey=2)])
+    joined, join = [], reports.joins.spread_join
+
+    def noted(left, right, *args, **options):
+        joined.append(right.columns)
+        return join(left, right, *args, **options)
+
+    monkeypatch.setattr(reports.joins, "spread_join", noted)
+    open_range = reports.ReportParameters(None, None)
+    figures = reports.sales_kpis(reports.report_base(fact, customers, products, open_range, named=False)).first()
+    assert joined[0] == ["_customer"]
+    assert figures == reports.sales_kpis(reports.report_base(fact, customers, products, open_range)).first()
