@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import joins
 from . import extract, load
 
 WIDE_MONEY = "decimal(38,4)"
@@ -67,37 +66,38 @@ def source_to_fact_reconciliation(
     for which the load leaves it out, if any; the fact may still hold it as first loaded.
     """
     line = "sales_order_detail_id"
-    updates = extract.update_extract(order_line_updates).withColumn("reason", F.lit(None).cast("string"))
-    first_sent = extract.distinct_lines(order_lines).join(updates.select(line), line, "left_anti")
-    headers = extract.distinct_headers(order_headers).withColumn("_header", F.lit(True))
-    known = source_customers.select(F.col("customer_id").alias("_known_id"))
-    with_customer = joins.spread_join(headers, known, "customer_id", "_known_id", "left")
+    headers = extract.with_customers(order_headers, source_customers, dim_customer, "left").withColumn("_header", F.lit(True))
     orphan = (
         F.when(F.col("_header").isNull(), "no_header")
         .when(F.col("customer_id").isNull(), "null_customer")
         .when(F.col("_known_id").isNull(), "unknown_customer")
     )
-    first_sent = first_sent.join(with_customer, "sales_order_id", "left").withColumns(
-        {"order_date": F.to_date("order_ts"), "reason": orphan}
-    )
-    columns = [line, "sales_order_number", "order_date", "customer_id", "product_id", "order_qty", "unit_price", "reason"]
-    sent = first_sent.select(columns).unionByName(updates.select(columns))
-    routed = load.with_calendar_check(load.route_lines(sent, dim_customer, dim_product), dim_date)
-    refused = (
-        F.when(F.col("error_column") == "order_qty", "order_qty_range")
-        .when(F.col("error_column") == "sales_order_number", "order_number_length")
-        .when(F.col("route") != load.ROUTE_STAGED, F.col("route"))
-        .when(~F.col("date_in_calendar"), "date_not_in_calendar")
-    )
+    first_sent = extract.lines_by_order(order_lines).join(
+        headers.repartition("sales_order_id").distinct(), "sales_order_id", "left"
+    ).withColumns({"order_date": F.to_date("order_ts"), "orphan": orphan})
+    updates = extract.update_extract(order_line_updates).withColumn("orphan", F.lit(None).cast("string"))
     held = fact.select(F.col(load.KEY).alias("_held"), F.col("sales_amount").alias("_amount"))
-    outcome = F.when(F.col("reason").isNull(), "loaded").when(F.col("_held").isNotNull(), "outdated").otherwise("missing")
-    return (
-        routed.withColumn("reason", F.coalesce("reason", refused))
-        .join(held, F.col(line) == F.col("_held"), "left")
-        .groupBy(outcome.alias("outcome"), "reason")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            _total(F.col("order_qty") * F.col("unit_price")).alias("source_amount"),
-            _total(F.col("_amount")).alias("fact_amount"),
+
+    def with_reason(sent: DataFrame) -> DataFrame:
+        """Line id, reason and source amount, which is all that has to meet the fact."""
+        routed = load.with_calendar_check(load.route_lines(sent, dim_customer, dim_product), dim_date)
+        refused = (
+            F.when(F.col("error_column") == "order_qty", "order_qty_range")
+            .when(F.col("error_column") == "sales_order_number", "order_number_length")
+            .when(F.col("route") != load.ROUTE_STAGED, F.col("route"))
+            .when(~F.col("date_in_calendar"), "date_not_in_calendar")
         )
+        amount = F.col("order_qty") * F.col("unit_price")
+        return routed.select(line, F.coalesce("orphan", refused).alias("reason"), amount.alias("_source"))
+
+    def with_fact(lines: DataFrame) -> DataFrame:
+        return lines.join(held, F.col(line) == F.col("_held"), "left")
+
+    replaced = order_line_updates.select(line)
+    lines = with_fact(with_reason(first_sent).join(replaced, line, "left_anti")).unionByName(with_fact(with_reason(updates)))
+    outcome = F.when(F.col("reason").isNull(), "loaded").when(F.col("_held").isNotNull(), "outdated").otherwise("missing")
+    return lines.groupBy(outcome.alias("outcome"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        _total(F.col("_source")).alias("source_amount"),
+        _total(F.col("_amount")).alias("fact_amount"),
     )

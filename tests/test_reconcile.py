@@ -112,3 +112,14 @@ def test_restatement_adds_up_before_telling_causes_apart(spark):
     }
     plan = result._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan.split("Generate", 1)[1]
+
+
+def test_reconciliation_deals_lines_out_by_order_at_once(spark, data_root):
+    sources = f"{data_root}/sf0.001"
+    tables = [getattr(readers, n)(spark, sources) for n in ("order_lines", "order_headers", "source_customers", "order_line_updates")]
+    empty = [spark.createDataFrame([], s) for s in (schemas.FACT_SALES, schemas.DIM_CUSTOMER, schemas.DIM_PRODUCT, schemas.DIM_DATE)]
+    result = reconcile.source_to_fact_reconciliation(*tables, *empty)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(sales_order_id#\d+L?, ", plan)
+    assert not re.search(r"hashpartitioning\(sales_order_detail_id#\d+L?, sales_order_id", plan)
+    assert {r.outcome for r in result.collect()} == {"missing"}
